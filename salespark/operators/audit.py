@@ -35,41 +35,61 @@ def pending_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return ranked.select("file_name", "load_order", "line_count")
 
 
-def accepted_lines(lines: DataFrame, ledger: DataFrame, landing: DataFrame) -> DataFrame:
-    """Lines of pending files that an ingest appends, as order lines.
+def flag_pending_lines(lines: DataFrame, ledger: DataFrame, landing: DataFrame) -> DataFrame:
+    """Every line of a pending file, with ``accepted`` saying whether an ingest appends it.
 
     A non-null id is accepted when the landing table lacks it, and only from the first pending
     file (by name) holding it, with all of that file's lines for it. A null id is accepted unless
     its file already appears in the landing table, which happens when a load stopped after
     appending and before recording its files.
+
+    The rule is three left joins that add flags, so one scan of the lines serves both the
+    appended rows and the per-file audit. The id-keyed joins share one partitioning by id; a hot id
+    costs one partial row per task in the first-file aggregate, and adaptive execution splits the
+    skewed join partitions.
     """
-    fresh = first_file_wins(new_keys_only(pending_lines(lines, ledger), landing))
+    pending = pending_lines(lines, ledger)
+    landed_ids = (landing.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+                  .withColumn("_landed_id", F.lit(True)))
+    first_files = (pending.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                   .agg(F.min("file_name").alias("_first_file")))
     landed_files = (landing.select(F.col("source_file").alias("file_name")).distinct()
                     .withColumn("_landed_file", F.lit(True)))
-    return (fresh.join(landed_files, "file_name", "left")
-            .where(F.col("order_id").isNotNull() | F.col("_landed_file").isNull())
-            .select(*lines.columns))
+    flagged = (pending.join(landed_ids, "order_id", "left")
+               .join(first_files, "order_id", "left")
+               .join(landed_files, "file_name", "left"))
+    accepted = (F.when(F.col("order_id").isNotNull(),
+                       F.col("_landed_id").isNull() & (F.col("file_name") == F.col("_first_file")))
+                .otherwise(F.col("_landed_file").isNull()))
+    return flagged.select(*lines.columns, accepted.alias("accepted"))
+
+
+def accepted_lines(lines: DataFrame, ledger: DataFrame, landing: DataFrame) -> DataFrame:
+    """Lines of pending files that an ingest appends, as order lines."""
+    return flag_pending_lines(lines, ledger, landing).where("accepted").select(*lines.columns)
+
+
+def ingested_rows_of(flagged: DataFrame) -> DataFrame:
+    """Appended rows, in landing layout without the load timestamp, from flagged lines."""
+    return conform_orders(flagged.where("accepted")).select(*schemas.INGESTED_COLUMNS)
 
 
 def ingested_rows(lines: DataFrame, ledger: DataFrame, landing: DataFrame) -> DataFrame:
     """The rows an ingest appends, in landing layout without the load timestamp."""
-    return conform_orders(accepted_lines(lines, ledger, landing)).select(*schemas.INGESTED_COLUMNS)
+    return ingested_rows_of(flag_pending_lines(lines, ledger, landing))
 
 
-def audit_counts(pending: DataFrame, inserted: DataFrame) -> DataFrame:
+def audit_of(flagged: DataFrame) -> DataFrame:
     """Per pending file: lines read, lines inserted and why nothing was inserted."""
-    read = pending.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_read"))
-    ins = (inserted.groupBy(F.col("source_file").alias("file_name"))
-           .agg(F.count(F.lit(1)).alias("rows_inserted")))
-    return (read.join(ins, "file_name", "left")
-            .select("file_name", "rows_read",
-                    F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"))
+    return (flagged.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("rows_read"),
+                 F.count_if(F.col("accepted")).alias("rows_inserted"))
             .withColumn("reason", F.when(F.col("rows_inserted") == 0, F.lit(NOTHING_INSERTED))))
 
 
 def load_audit(lines: DataFrame, ledger: DataFrame, landing: DataFrame) -> DataFrame:
     """The audit of an ingest, computed before anything is appended."""
-    return audit_counts(pending_lines(lines, ledger), ingested_rows(lines, ledger, landing))
+    return audit_of(flag_pending_lines(lines, ledger, landing))
 
 
 def unrecorded_files(landing: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -79,11 +79,18 @@ def upsert_sales_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(spark, W.SALES_FACT)
 
 
-def run_quality_report(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The seventeen declared tests over the warehouse, materialized once (17 rows)."""
-    customers, products = _dimensions(spark, warehouse)
-    return quality.quality_report(customers, products, warehouse.read(spark, W.LANDING),
-                                  warehouse.read(spark, W.SALES_FACT)).cache()
+def _inputs(spark: SparkSession, warehouse: Warehouse, tables: dict | None) -> dict:
+    """The stored tables a step reads, unless the caller hands them over as DataFrames."""
+    stored = {name: warehouse.read(spark, name)
+              for name in (W.CUSTOMERS, W.PRODUCTS, W.LANDING, W.SALES_FACT)
+              if not tables or name not in tables}
+    return {**stored, **(tables or {})}
+
+
+def run_quality_report(spark: SparkSession, warehouse: Warehouse, tables: dict | None = None) -> DataFrame:
+    """The seventeen declared tests, materialized once (17 rows)."""
+    t = _inputs(spark, warehouse, tables)
+    return quality.quality_report(t[W.CUSTOMERS], t[W.PRODUCTS], t[W.LANDING], t[W.SALES_FACT]).cache()
 
 
 def gate(report: DataFrame, on_failure: str = RAISE) -> list:
@@ -99,13 +106,17 @@ def gate(report: DataFrame, on_failure: str = RAISE) -> list:
     return failed
 
 
-def publish_marts(spark: SparkSession, warehouse: Warehouse, on_failure: str = RAISE) -> DataFrame:
-    """Run the quality report, then rebuild and publish the six marts from the stored fact.
+def publish_marts(spark: SparkSession, warehouse: Warehouse, on_failure: str = RAISE,
+                  tables: dict | None = None) -> DataFrame:
+    """Run the quality report, then rebuild and publish the six marts from the fact.
 
-    Returns one row per mart: its name, stored row count and the number of failed tests waived.
+    ``tables`` may hand over any of the customers, products, landing and fact tables as
+    DataFrames; the others are read from the warehouse. Returns one row per mart: its name, stored
+    row count and the number of failed tests waived.
     """
-    failed = gate(run_quality_report(spark, warehouse), on_failure)
-    fact = warehouse.read(spark, W.SALES_FACT)
+    t = _inputs(spark, warehouse, tables)
+    failed = gate(run_quality_report(spark, warehouse, t), on_failure)
+    fact = t[W.SALES_FACT]
     for name in marts.PUBLISHED_MARTS:
         warehouse.replace_mart(marts.build_mart(fact, name), name)
     counts = None

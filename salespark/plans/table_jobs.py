@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark import schemas
-from salespark.operators import marts, quality, router
+from salespark.operators import fact as fact_ops, marts, quality, router
 from salespark.plans import refresh
 from salespark.session import scratch_dir, shared_dir
 from salespark.sources import tables as T
@@ -33,32 +33,29 @@ def snapshot_products(spark: SparkSession, folder: str, warehouse: Warehouse | N
                                      warehouse or fresh_warehouse(spark))
 
 
-def load_exports(spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
-    """Store the snapshots and the landing table of an export folder in ``warehouse``."""
-    refresh.snapshot_customers(spark, T.read_table(spark, folder, T.CUSTOMER_ROWS), warehouse)
-    refresh.snapshot_products(spark, T.read_table(spark, folder, T.PRODUCT_ROWS), warehouse)
-    warehouse.replace(T.read_table(spark, folder, T.LANDED_ORDERS).select(*schemas.LANDING_COLUMNS),
-                      W.LANDING)
+def _exports(spark: SparkSession, folder: str) -> dict:
+    return {W.CUSTOMERS: T.read_table(spark, folder, T.CUSTOMER_ROWS),
+            W.PRODUCTS: T.read_table(spark, folder, T.PRODUCT_ROWS),
+            W.LANDING: T.read_table(spark, folder, T.LANDED_ORDERS).select(*schemas.LANDING_COLUMNS),
+            W.SALES_FACT: T.read_table(spark, folder, T.SALES_FACT).select(*schemas.SALES_FACT_COLUMNS)}
 
 
-def rebuild_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build of the fact from the exported landing table and current snapshots."""
-    warehouse = fresh_warehouse(spark)
-    load_exports(spark, folder, warehouse)
-    return refresh.rebuild_sales_fact(spark, warehouse)
+def rebuild_sales_fact(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Full build of the fact from the exported landing table and snapshots; overwrites the
+    warehouse's stored fact and returns it."""
+    warehouse = warehouse or fresh_warehouse(spark)
+    t = _exports(spark, folder)
+    warehouse.replace(fact_ops.build_fact(t[W.LANDING], t[W.CUSTOMERS], t[W.PRODUCTS]), W.SALES_FACT)
+    return warehouse.read(spark, W.SALES_FACT)
 
 
 def publish_marts(spark: SparkSession, folder: str, on_failure: str = refresh.WARN) -> DataFrame:
-    """Quality-gate, then publish the six marts built from the exported sales fact.
+    """Quality-gate the exported tables, then publish the six marts built from the exported fact.
 
     The exports carry known defects (null and repeated ids, orphans), so this entry point waives
     failures by default and reports how many tests it waived.
     """
-    warehouse = fresh_warehouse(spark)
-    load_exports(spark, folder, warehouse)
-    warehouse.replace(T.read_table(spark, folder, T.SALES_FACT).select(*schemas.SALES_FACT_COLUMNS),
-                      W.SALES_FACT)
-    return refresh.publish_marts(spark, warehouse, on_failure)
+    return refresh.publish_marts(spark, fresh_warehouse(spark), on_failure, _exports(spark, folder))
 
 
 def order_line_validation(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
