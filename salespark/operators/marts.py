@@ -108,6 +108,50 @@ MART_BUILDERS = {
 }
 
 
+#: Group keys of each published mart, for the single-scan build below.
+PUBLISHED_KEYS = {
+    MONTHLY_REVENUE: ["month"],
+    REVENUE_BY_SEGMENT: ["segment"],
+    REVENUE_BY_SEGMENT_DAY: ["order_date", "segment"],
+    TOP_PRODUCTS: ["product_name"],
+    TOP_PRODUCTS_DAY: ["order_date", "product_name"],
+    CUSTOMER_LTV: ["customer_id", "customer_name", "segment"],
+}
+_ALL_KEYS = ["month", "order_date", "segment", "product_name", "customer_id", "customer_name"]
+
+
+def _grouping_id(keys: list[str]) -> int:
+    """Spark's grouping id of a grouping set: one bit per key left out, first key highest."""
+    n = len(_ALL_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(_ALL_KEYS) if k not in keys)
+
+
+def published_marts(fact: DataFrame, exact: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """All six published marts from one scan of the fact.
+
+    One aggregation over grouping sets, combined map-side, yields every mart's rows; each mart is
+    that result filtered by its grouping id. Returns the combined aggregate (small: the sum of the
+    marts' sizes, worth caching while the marts are written) and the marts defined on it.
+    """
+    base = fact.select(month_text("order_date").alias("month"), "order_date", "segment",
+                       "product_name", "customer_id", "customer_name", "quantity", "amount")
+    combined = (base.groupingSets([PUBLISHED_KEYS[m] for m in PUBLISHED_MARTS], *_ALL_KEYS)
+                .agg(F.grouping_id().alias("_gid"), exact_sum("amount").alias("_revenue"), _units(),
+                     F.count(F.lit(1)).alias("_rows")))
+    revenue = F.col("_revenue") if exact else to_money("_revenue")
+    out = {}
+    for name in PUBLISHED_MARTS:
+        keys = PUBLISHED_KEYS[name]
+        part = combined.where(F.col("_gid") == _grouping_id(keys))
+        if name == CUSTOMER_LTV:
+            out[name] = part.select(*keys, revenue.alias("lifetime_value"), F.col("_rows").alias("total_orders"))
+        elif name in (TOP_PRODUCTS, TOP_PRODUCTS_DAY):
+            out[name] = part.select(*keys, "units_sold", revenue.alias("revenue"))
+        else:
+            out[name] = part.select(*keys, revenue.alias("revenue"))
+    return combined, out
+
+
 def build_mart(fact: DataFrame, name: str, exact: bool = False) -> DataFrame:
     if name not in MART_BUILDERS:
         raise ValueError(f"unknown mart {name!r}")

@@ -154,12 +154,16 @@ def products_ranked(fact: DataFrame) -> DataFrame:
 
 
 def mart_reconciliation(fact: DataFrame) -> DataFrame:
-    """Each published mart's exact revenue total against the fact's total."""
+    """Each published mart's exact revenue total against the fact's total.
+
+    The marts come from one grouping-sets aggregation over the fact, so the fact is scanned once
+    for the marts and once for its own total.
+    """
     fact_total = fact.agg(F.sum("amount")).scalar()
+    _, built = marts.published_marts(fact, exact=True)
     parts = []
     for name in marts.PUBLISHED_MARTS:
-        mart = marts.build_mart(fact, name, exact=True)
-        parts.append(mart.agg(F.sum(marts.revenue_column(name)).alias("_mart"))
+        parts.append(built[name].agg(F.sum(marts.revenue_column(name)).alias("_mart"))
                      .select(F.lit(name).alias("mart"), "_mart"))
     unioned = parts[0]
     for part in parts[1:]:

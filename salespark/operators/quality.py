@@ -133,15 +133,36 @@ def check_relationship(landing: DataFrame, customers: DataFrame, products: DataF
         for m, c, parent in RELATIONSHIP_TESTS])
 
 
+def _model_tests(df: DataFrame, model: str) -> DataFrame:
+    """A model's not-null and uniqueness tests from one aggregation by its unique key.
+
+    Rows are counted per key (map-side partial), with null counts of the other tested columns
+    alongside, then folded into one row: one scan and one shuffle per model.
+    """
+    key = next(c for m, c in UNIQUE_TESTS if m == model)
+    others = [c for m, c in NOT_NULL_TESTS if m == model and c != key]
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                  *[F.count_if(F.col(c).isNull()).alias(c) for c in others])
+    folded = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias(key),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in others],
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_unique"))
+    tests = [F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"),
+                      F.col(c).alias("failures"))
+             for m, c in NOT_NULL_TESTS if m == model]
+    tests.append(F.struct(F.lit(key).alias("column_name"), F.lit("unique").alias("check_name"),
+                          F.col("_unique").alias("failures")))
+    return (folded.select(F.lit(model).alias("model"), F.explode(F.array(*tests)).alias("_t"))
+            .select("model", "_t.column_name", "_t.check_name", "_t.failures"))
+
+
 def quality_report(customers: DataFrame, products: DataFrame, landing: DataFrame,
                    fact: DataFrame) -> DataFrame:
     """All seventeen declared tests, with ``passed`` when a test has no failures."""
-    parts = [
-        check_not_null(customers, products, landing, fact).withColumn("check_name", F.lit("not_null")),
-        check_unique(customers, products, landing, fact).withColumn("check_name", F.lit("unique")),
-        check_relationship(landing, customers, products)
-        .withColumn("check_name", F.lit("relationships")),
-    ]
+    models = _models(customers, products, landing, fact)
+    parts = [_model_tests(models[m], m) for m in (STG_CUSTOMERS, STG_PRODUCTS, STG_ORDERS, FCT_SALES)]
+    parts.append(check_relationship(landing, customers, products)
+                 .select("model", "column_name", F.lit("relationships").alias("check_name"), "failures"))
     return _union(parts).select("model", "column_name", "check_name", "failures",
                                 (F.col("failures") == 0).alias("passed"))
 

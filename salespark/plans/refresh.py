@@ -116,9 +116,13 @@ def publish_marts(spark: SparkSession, warehouse: Warehouse, on_failure: str = R
     """
     t = _inputs(spark, warehouse, tables)
     failed = gate(run_quality_report(spark, warehouse, t), on_failure)
-    fact = t[W.SALES_FACT]
-    for name in marts.PUBLISHED_MARTS:
-        warehouse.replace_mart(marts.build_mart(fact, name), name)
+    combined, built = marts.published_marts(t[W.SALES_FACT])
+    combined.cache()  # one fact scan feeds all six marts
+    try:
+        for name in marts.PUBLISHED_MARTS:
+            warehouse.replace_mart(built[name], name)
+    finally:
+        combined.unpersist()
     counts = None
     for name in marts.PUBLISHED_MARTS:
         c = warehouse.read_mart(spark, name).agg(F.count(F.lit(1)).alias("rows")).select(
