@@ -49,10 +49,14 @@ def flag_pending_lines(lines: DataFrame, ledger: DataFrame, landing: DataFrame)
     skewed join partitions.
     """
     pending = pending_lines(lines, ledger)
-    landed_ids = (landing.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-                  .withColumn("_landed_id", F.lit(True)))
     first_files = (pending.where(F.col("order_id").isNotNull()).groupBy("order_id")
                    .agg(F.min("file_name").alias("_first_file")))
+    # Only landed ids that occur in this batch matter. The semi join against the batch's ids lets
+    # Spark filter the landing table's id column map-side (a broadcast once the batch's ids are
+    # known to be small) instead of shuffling every id ever landed.
+    landed_ids = (landing.select("order_id").where(F.col("order_id").isNotNull())
+                  .join(first_files.select("order_id"), "order_id", "left_semi").distinct()
+                  .withColumn("_landed_id", F.lit(True)))
     landed_files = (landing.select(F.col("source_file").alias("file_name")).distinct()
                     .withColumn("_landed_file", F.lit(True)))
     flagged = (pending.join(landed_ids, "order_id", "left")

@@ -45,3 +45,32 @@ def test_product_ranking_does_not_use_one_partition(spark, data_dir):
             assert "HashAggregate(keys=[_part" in lines[i + 1]
     ranks = [r["revenue_rank"] for r in df.collect()]
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_hot_products_are_split_by_adaptive_execution(spark, data_dir):
+    """A quarter of all lines go to 25 best sellers: the fact join splits their partition."""
+    from salespark.operators import fact
+    from salespark.sources import tables as T
+    settings = {"spark.sql.shuffle.partitions": "64",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        folder = f"{data_dir}/sf0.1"
+        df = fact.build_fact(T.read_table(spark, folder, T.LANDED_ORDERS),
+                             T.read_table(spark, folder, T.CUSTOMER_ROWS),
+                             T.read_table(spark, folder, T.PRODUCT_ROWS))
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
