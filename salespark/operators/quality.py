@@ -103,7 +103,7 @@ def check_not_null(customers: DataFrame, products: DataFrame, landing: DataFrame
     return _union(parts)
 
 
-def _repeated_values(df: DataFrame, column: str) -> Column:
+def _repeated_values(df: DataFrame, column: str) -> DataFrame:
     return (df.where(F.col(column).isNotNull()).groupBy(column)
             .agg(F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") > 1).alias("failures")))
 
