@@ -36,3 +36,14 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def count_files(spark: SparkSession, path: str, glob: str = "*") -> int:
+    """An upper bound on the files a reader takes from ``path``: 1 for a file, else the folder's
+    entries matching ``glob``, counted by one metadata call on the driver."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.getFileStatus(hpath).isDirectory():
+        return 1
+    jvm = spark.sparkContext._jvm
+    matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, glob))
+    return len(matches) if matches is not None else 0
