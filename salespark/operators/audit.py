@@ -232,7 +232,7 @@ WITH files AS (
 SELECT file_name, CAST(row_number() OVER (ORDER BY file_name) AS INTEGER) AS load_order, line_count
 FROM files"""
 
-#: Lines of pending files that an ingest accepts (shared by several reference queries).
+#: Lines of pending files that an ingest accepts (shared by several SQL statements below).
 ACCEPTED_LINES_SQL = """
 WITH pending AS (
   SELECT * FROM order_files o
