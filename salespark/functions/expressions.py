@@ -62,6 +62,20 @@ def differs(a: str | Column, b: str | Column) -> Column:
     return ~_col(a).eqNullSafe(_col(b))
 
 
-def decimal_factor(factor: float) -> Column:
-    """A threshold factor as an exact decimal literal, so ``0.8`` means exactly eight tenths."""
-    return F.lit(Decimal(str(factor)))
+def below_factor_of_mean(value: str | Column, total: str | Column, count: str | Column,
+                         factor: float) -> Column:
+    """``value < factor * total / count`` decided exactly for two-place money decimals.
+
+    Both sides become whole cents and the factor an exact fraction (``0.8`` is 4/5), so the test
+    is ``cents(value) * count * den < cents(total) * num`` in ``decimal(38,0)``. Mixed-scale
+    decimal products would otherwise be widened and rounded to cents before comparing; here an
+    overflow raises instead of rounding.
+    """
+    num, den = Decimal(str(factor)).as_integer_ratio()
+    whole = "decimal(38,0)"
+
+    def cents(c: str | Column) -> Column:
+        return (_col(c) * F.lit(100)).cast(whole)
+
+    return (cents(value) * _col(count).cast(whole) * F.lit(den).cast(whole)
+            < cents(total) * F.lit(num).cast(whole))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salespark.functions import percent_change, share_percent, to_money
-from salespark.functions.expressions import decimal_factor
+from salespark.functions.expressions import below_factor_of_mean
 from salespark.functions.ranking import with_sequence
 from salespark.operators import marts
 
@@ -97,13 +97,13 @@ def segment_leader(fact: DataFrame) -> DataFrame:
 def sales_anomalies(fact: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:
     """Months whose revenue is strictly below ``factor`` times the mean monthly revenue.
 
-    The test ``revenue * months < factor * total`` is exact decimal arithmetic, equivalent to
-    ``revenue < factor * mean``; the tested month is part of the mean.
+    The test ``revenue * months < factor * total`` is decided in whole cents, so it is exactly
+    ``revenue < factor * mean`` with no rounding; the tested month is part of the mean.
     """
     months = _months(fact)
     stats = months.agg(F.sum("revenue").alias("t"), F.count(F.lit(1)).alias("n"))
     totals = stats.select(F.struct("t", "n")).scalar()
-    return (months.where(F.col("revenue") * totals["n"] < decimal_factor(factor) * totals["t"])
+    return (months.where(below_factor_of_mean("revenue", totals["t"], totals["n"], factor))
             .select("month", to_money("revenue").alias("revenue"),
                     F.lit(ANOMALY_REASON).alias("reason")))
 

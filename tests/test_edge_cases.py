@@ -177,3 +177,11 @@ def test_keyword_priority(spark):
     tags = {r["question_id"]: r["metric"] for r in questions.tag_questions(q).collect()}
     assert tags == {1: "revenue_by_segment", 2: "top_products", 3: "anomalies_sales",
                     4: "monthly_revenue", 5: "monthly_revenue", 6: "monthly_revenue"}
+
+
+def test_anomaly_threshold_is_exact_in_cents(spark):
+    # Months of 105.02 and 70.01: 0.8 * mean is 70.012, so 70.01 is below it. Rounding
+    # 0.8 * total (140.024) to cents before comparing with 2 * 70.01 would say it is not.
+    fact = _fact(spark, [("1", dt.date(2024, 1, 1), 1, 105.02, "Retail", "Lamp"),
+                         ("2", dt.date(2024, 2, 1), 1, 70.01, "Retail", "Lamp")])
+    assert [r["month"] for r in metrics.sales_anomalies(fact).collect()] == ["2024-02"]
