@@ -55,7 +55,7 @@ def flag_pending_lines(lines: DataFrame, ledger: DataFrame, landing: DataFrame)
     # Spark filter the landing table's id column map-side (a broadcast once the batch's ids are
     # known to be small) instead of shuffling every id ever landed.
     landed_ids = (landing.select("order_id").where(F.col("order_id").isNotNull())
-                  .join(first_files.select("order_id"), "order_id", "left_semi").distinct()
+                  .join(first_files, "order_id", "left_semi").distinct()
                   .withColumn("_landed_id", F.lit(True)))
     landed_files = (landing.select(F.col("source_file").alias("file_name")).distinct()
                     .withColumn("_landed_file", F.lit(True)))
