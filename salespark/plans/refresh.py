@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salespark import schemas
 from salespark.operators import fact as fact_ops, marts, quality
 from salespark.plans.ingest import ingest_folder
-from salespark.session import shared_dir
+from salespark.session import materialize, shared_dir
 from salespark.sources import warehouse as W
 from salespark.sources.warehouse import Warehouse
 
@@ -47,13 +47,14 @@ def refresh_sales_fact(spark: SparkSession, warehouse: Warehouse,
                        mode: str = fact_ops.NEW_KEYS) -> DataFrame:
     """Append new landing rows to the stored fact with current attributes; return them.
 
-    Stored rows are never revisited. The appended rows are checkpointed first, so the append
+    Stored rows are never revisited. The appended rows are materialized first, so the append
     and the returned rows are the same rows even though the fact grows.
     """
     shared_dir(spark)
     customers, products = _dimensions(spark, warehouse)
-    rows = fact_ops.refresh_rows(warehouse.read(spark, W.LANDING), warehouse.read(spark, W.SALES_FACT),
-                                 customers, products, mode).checkpoint(eager=True)
+    rows = materialize(fact_ops.refresh_rows(warehouse.read(spark, W.LANDING),
+                                             warehouse.read(spark, W.SALES_FACT),
+                                             customers, products, mode), "fact-refresh")
     warehouse.append(rows, W.SALES_FACT)
     return rows
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salespark import schemas
 from salespark.operators import fact as fact_ops, marts, quality, router
 from salespark.plans import refresh
-from salespark.session import scratch_dir, shared_dir
+from salespark.session import materialize, scratch_dir, shared_dir
 from salespark.sources import tables as T
 from salespark.sources import warehouse as W
 from salespark.sources.warehouse import Warehouse
@@ -65,7 +65,8 @@ def order_line_validation(spark: SparkSession, folder: str, warehouse: Warehouse
     checked = quality.validate_order_lines(
         T.read_table(spark, folder, T.ORDER_FILES).select(*schemas.ORDER_LINE_COLUMNS),
         T.read_table(spark, folder, T.CUSTOMER_ROWS),
-        T.read_table(spark, folder, T.PRODUCT_ROWS)).checkpoint(eager=True)
+        T.read_table(spark, folder, T.PRODUCT_ROWS))
+    checked = materialize(checked, "order-line-checks")
     warehouse.append(checked.where("quarantined"), W.QUARANTINE)
     return checked.select("file_name", "order_id", "problems", "quarantined")
 

@@ -69,3 +69,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, label: str):
+    """Compute ``df`` once into a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan a single time (a
+    checkpoint of an unpersisted plan runs it once for the action and again to write its files),
+    and later readers get a columnar table with pruning. The table stays in the shared folder.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
