@@ -79,6 +79,11 @@ def customer_ltv(fact: DataFrame, exact: bool = False) -> DataFrame:
         _revenue(exact, "lifetime_value"), F.count(F.lit(1)).alias("total_orders"))
 
 
+def revenue_by_category(fact: DataFrame, exact: bool = False) -> DataFrame:
+    """``category``, ``units_sold``, ``revenue`` per stored product category (null is a category)."""
+    return fact.groupBy("category").agg(_units(), _revenue(exact))
+
+
 def customer_ltv_by_id(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Past spend per customer id, named with the current snapshot's attributes.
 
@@ -163,6 +168,9 @@ def revenue_column(name: str) -> str:
 
 
 # Reference SQL (DuckDB) stating each mart over the exported sales fact.
+CATEGORY_TOTALS_SQL = """
+SELECT category, CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(amount) AS DOUBLE) AS revenue
+FROM sales_fact GROUP BY category"""
 MONTHLY_REVENUE_SQL = """
 SELECT strftime(order_date, '%Y-%m') AS month, CAST(sum(amount) AS DOUBLE) AS revenue
 FROM sales_fact GROUP BY 1"""

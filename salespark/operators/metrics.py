@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salespark.functions import percent_change, share_percent, to_money
+from salespark.functions import exact_sum, month_text, percent_change, share_percent, to_money
 from salespark.functions.expressions import below_factor_of_mean
 from salespark.functions.ranking import with_sequence
 from salespark.operators import marts
@@ -80,6 +80,21 @@ def segment_contribution(fact: DataFrame, keep_exact: bool = False) -> DataFrame
     return out if keep_exact else out.drop("_exact")
 
 
+def segment_share_by_month(fact: DataFrame) -> DataFrame:
+    """Each segment's revenue and share of its month's revenue (months as ``YYYY-MM``).
+
+    The month total is a window partitioned by month over the month-by-segment aggregate, so each
+    month is one small group; the null month and null revenue are left out, as in the other
+    monthly metrics. A month whose total is 0 gives shares of 0.
+    """
+    monthly = (fact.groupBy(month_text("order_date").alias("month"), "segment")
+               .agg(exact_sum("amount").alias("_exact"))
+               .where(F.col("month").isNotNull() & F.col("_exact").isNotNull()))
+    total = F.sum("_exact").over(Window.partitionBy("month"))
+    return monthly.select("month", "segment", to_money("_exact").alias("revenue"),
+                          share_percent(F.col("_exact"), total).alias("share"))
+
+
 def product_leader(fact: DataFrame) -> DataFrame:
     """The product name with the highest revenue; ties go to the smaller name, null name last."""
     return (product_contribution(fact, keep_exact=True)
@@ -225,6 +240,16 @@ TOP_SEGMENT_SQL = f"""
 SELECT segment, revenue, share FROM ({_SHARES.format(key='segment', label='segment')})
 ORDER BY share DESC NULLS LAST, segment ASC NULLS LAST LIMIT 1"""
 
+SEGMENT_MONTH_SHARES_SQL = """
+WITH cells AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, segment, sum(amount) AS revenue
+  FROM sales_fact WHERE order_date IS NOT NULL GROUP BY 1, 2 HAVING sum(amount) IS NOT NULL),
+months AS (SELECT month, sum(revenue) AS total FROM cells GROUP BY month)
+SELECT c.month, c.segment, CAST(c.revenue AS DOUBLE) AS revenue,
+       CASE WHEN m.total = 0 THEN 0.0 ELSE CAST(c.revenue AS DOUBLE) / CAST(m.total AS DOUBLE) * 100 END
+         AS share
+FROM cells c JOIN months m ON m.month = c.month"""
+
 LOW_REVENUE_MONTHS_SQL = f"""
 WITH {_EXACT_MONTHS}
 SELECT month, CAST(revenue AS DOUBLE) AS revenue, 'Below expected range' AS reason

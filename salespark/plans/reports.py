@@ -104,6 +104,14 @@ def customer_ltv_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return marts.customer_ltv_by_id(_fact(spark, folder), _t(spark, folder, T.CUSTOMER_ROWS))
 
 
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.revenue_by_category(_fact(spark, folder))
+
+
+def segment_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.segment_share_by_month(_fact(spark, folder))
+
+
 def mart_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Any ``n`` rows of the top products mart, as a quick look."""
     return marts.top_products(_fact(spark, folder)).limit(n)
