@@ -12,6 +12,7 @@ nothing more is to do; at the borders of repeated text the single strings are co
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -57,9 +58,18 @@ def _samples(texts: DataFrame, length: int, window: int) -> DataFrame:
     names = ["text_id", "low", "high", "rank", "next", "whole"]
 
     def run(batches):
+        seen: Counter = Counter()
         for batch in by_steps(batches):
-            parts = [text_samples(t, length, window) for t in batch.column("text").to_pylist()]
-            ids = np.repeat(batch.column("text_id").to_numpy(), [len(p[0]) for p in parts])
+            # Two copies of a text show that all of it repeats; further ones in a task add nothing.
+            ids, parts = [], []
+            for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text").to_pylist()):
+                seen[text_id] += 1
+                if seen[text_id] <= 2:
+                    parts.append(text_samples(text, length, window))
+                    ids.append(np.full(len(parts[-1][0]), text_id))
+            if not parts:
+                continue
+            ids = np.concatenate(ids)
             yield pa.record_batch([pa.array(ids), *(pa.array(np.concatenate(c)) for c in zip(*parts))], names)
     return texts.where(F.length("text") >= length).select("text_id", "text").mapInArrow(
         run, "text_id long, low int, high int, rank long, next long, whole long")
@@ -232,6 +242,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
                                                       lambda n, s: n + s["end"] - s["start"]))
 
 
+def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """All rows and columns of ``docs``; ``text`` loses the repeats. Where a cut goes through a
+    character, the rest of that character goes too."""
+    @F.pandas_udf("string")
+    def characters(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda k: bytes(k).decode("utf-8", "ignore"))
+    rows = remove_repeats(docs, length)
+    return rows.select(*(characters("kept").alias(c) if c == "text" else F.col("doc")[c].alias(c)
+                         for c in docs.columns))
+
+
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Size, removed bytes and digest of what remains of each document."""
     cut = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
