@@ -22,13 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from salespark.llm.corpus import by_steps, table, text_rows
-from salespark.llm.span_hash import Spans
+from salespark.llm.span_hash import SPACE, Spans
 from salespark.session import materialize
 
 #: Coordinates of a point, children of a tree node, and counters that tell rare shingles from common.
-GROUPS, FANOUT, COUNTERS = 32, 16, 1 << 20
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+GROUPS, FANOUT, COUNTERS = 128, 16, 1 << 20
 _FACTORS = np.random.default_rng(4).integers(1, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -36,7 +34,7 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of ``words`` words; A-Z count as a-z. A text with fewer
     words has them all as one shingle, one without words has none."""
     data = np.frombuffer(text.encode().lower(), np.uint8)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    inside = np.concatenate([[False], ~SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     if not len(edges):
         return np.zeros(0, np.uint64)
@@ -70,24 +68,44 @@ def _mapped(texts: DataFrame, row, schema: str, words: int) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def _common(texts: DataFrame, words: int) -> np.ndarray:
-    """How often shingles occur, in a fixed number of counters. Only those that repeat within a step of
-    a task are counted; the others are rare enough to start a search."""
+def _described(texts: DataFrame, words: int) -> DataFrame:
+    """Set id, size and point of each text. The first row of each step also has ``often``: numbers of
+    counters and what to add to them, for shingles that occur more than twice in that step."""
     def run(batches):
         for batch in by_steps(batches):
-            every = np.concatenate([shingle_set(t, words) for t in batch.column("text").to_pylist()])
-            shingles, counts = np.unique(every, return_counts=True)
-            often = counts > 2
-            place = (shingles[often] % np.uint64(COUNTERS)).astype(np.int32)
-            yield pa.record_batch([pa.array(place), pa.array(counts[often])], ["place", "n"])
-    found = texts.mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+            sets = [shingle_set(t, words) for t in batch.column("text").to_pylist()]
+            points = [np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets]
+            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+            place = (shingles[counts > 2] % np.uint64(COUNTERS)).astype(np.int64)
+            often = np.stack([place, counts[counts > 2]]).tobytes()
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array([_set_id(s) for s in sets]), pa.array([len(s) for s in sets]),
+                 pa.array([p.astype("<u4").tobytes() for p in points]),
+                 pa.array([often] + [None] * (len(sets) - 1), pa.binary())],
+                ["doc_id", "set_id", "size", "point", "often"])
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"doc_id {kind}, set_id long, size long, point binary, often binary")
+
+
+def _common(described: DataFrame) -> np.ndarray:
+    """How often shingles occur, in a fixed number of counters. Shingles that never repeat within a step
+    stay at zero: they are rare enough to start a search."""
+    def run(batches):
+        for batch in batches:
+            for often in batch.column("often").to_pylist():
+                place, n = np.frombuffer(often, np.int64).reshape(2, -1)
+                yield pa.record_batch([pa.array(place), pa.array(n)], ["place", "n"])
+    found = (described.where("often is not null").select("often").mapInArrow(run, "place long, n long")
+             .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
     counters = np.zeros(COUNTERS, np.uint32)
     counters[found["place"].to_numpy()] = np.minimum(found["n"].to_numpy(), (1 << 20) - 1)
     return counters
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of rows of different ``parts`` whose overlap may reach ``percent`` of their union.
+def tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int,
+               best: int | None = None) -> np.ndarray:
+    """Pairs of rows of different ``parts`` whose overlap may reach ``percent`` of their union; with
+    ``best``, only so many for each row, those with the highest bound.
 
     The rows are packed into an R-tree by size; a node keeps its largest counts and its smallest size.
     """
@@ -107,23 +125,38 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent
             if depth:
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 nodes = nodes[nodes < len(levels[depth - 1][0])]
-        nodes = nodes[(nodes > i) & (parts[nodes] != parts[i])]
+        nodes = nodes[(parts[nodes] != parts[i]) & ((nodes > i) | (best is not None))]
+        if best is not None and len(nodes) > best:
+            bound = np.minimum(points[nodes], points[i]).sum(1) / (sizes[nodes] + sizes[i])
+            nodes = nodes[np.argsort(-bound, kind="stable")[:best]]
         found.append(np.stack([np.full(len(nodes), i), nodes], 1))
     return order[np.concatenate(found)]
 
 
-def _neighbours(shared: DataFrame) -> DataFrame:
-    """For each set the two that most often follow it among sets with a common rare shingle."""
+def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that follow each other by size among the sets with a common rare shingle."""
     after = Window.partitionBy("token").orderBy("size", "set_id")
-    pairs = (shared.select(F.col("set_id").alias("a"), F.lead("set_id").over(after).alias("b"))
-             .where("b is not null").groupBy("a", "b").count())
-    return (pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b")))
-            .where("place <= 2").select("a", "b"))
+    return (shared.select(F.col("set_id").alias("a"), F.lead("set_id").over(after).alias("b"), "size",
+                          F.lead("size").over(after).alias("larger"))
+            .where(100 * F.col("size") >= percent * F.col("larger")).select("a", "b").distinct())
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets overlap in at least ``percent`` of their union."""
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "wanted-sets")
+def _within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose points allow an overlap of ``percent`` of the union."""
+    def compare(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+                    for c in ("x", "y"))
+            near = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+    return (pairs.join(points.select(F.col("set_id").alias("a"), F.col("point").alias("x")), "a")
+            .join(points.select(F.col("set_id").alias("b"), F.col("point").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+
+
+def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``set_id`` and ``shingles`` of the ``wanted`` ids, each once. A filter of fixed size keeps other
+    sets from being moved."""
     bucket = F.pmod(F.xxhash64("set_id"), F.lit(COUNTERS)).cast("int")
     bits = np.zeros(COUNTERS, bool)
     bits[wanted.select(bucket.alias("b")).distinct().toArrow()["b"].to_numpy()] = True
@@ -134,28 +167,44 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
             return None
         seen.add(key)
         return [key], [shingles.tobytes()]
-    sets = _mapped(texts, one, "set_id long, shingles binary", words)
-    names = ["set_id", "shingles"]
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def likely(batches):
         for batch in batches:
             b = batch.column("bucket").to_numpy()
-            yield batch.select(names).filter(pa.array((shared.value[b >> 3] >> (7 - (b & 7))) & 1 == 1))
-    sets = sets.withColumn("bucket", bucket).mapInArrow(likely, "set_id long, shingles binary")
-    sets = materialize(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
-
-    def compare(batches):
-        for batch in batches:
-            held = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, True))
-                held.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
-    return materialize(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
+            yield batch.select(["set_id", "shingles"]).filter(pa.array((shared.value[b >> 3] >> (7 - (b & 7))) & 1 == 1))
+    sets = (_mapped(texts, one, "set_id long, shingles binary", words).withColumn("bucket", bucket)
+            .mapInArrow(likely, "set_id long, shingles binary"))
+    return materialize(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+
+
+class Verifier:
+    """Verifies pairs of set ids on their sets, which it reads from the texts only once each."""
+
+    def __init__(self, texts: DataFrame, words: int, percent: int):
+        self.texts, self.words, self.percent, self.sets = texts, words, percent, None
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that overlap in at least ``percent`` of their union."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        if self.sets is not None:
+            wanted = wanted.join(self.sets.select("set_id"), "set_id", "left_anti")
+        wanted, percent = materialize(wanted, "wanted-sets"), self.percent
+        if self.sets is None or wanted.head(1):
+            more = _sets_of(self.texts, wanted, self.words)
+            self.sets = more if self.sets is None else self.sets.unionAll(more)
+        both = (pairs.join(self.sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+                .join(self.sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
+
+        def compare(batches):
+            for batch in batches:
+                held = []
+                for x, y in zip(batch.column("x"), batch.column("y")):
+                    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                    both = len(np.intersect1d(x, y, True))
+                    held.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
+        return materialize(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -179,6 +228,34 @@ def components(links: DataFrame) -> DataFrame:
             return parts
 
 
+def _search(shared: DataFrame, parts: DataFrame, points: DataFrame, percent: int, best: int | None) -> DataFrame:
+    """Candidate pairs (a, b) of different components, from an R-tree over the sets of each shingle."""
+    placed = shared.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
+    open_tokens = materialize(placed.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y"))
+                              .where("x != y").select("token"), "open-shingles")
+    rows = (placed.join(open_tokens, "token", "left_semi").join(points, "set_id")
+            .select("token", "set_id", "size", "part", "point").repartition("token").sortWithinPartitions("token"))
+
+    def run(batches):
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            rows = [b for b in (held, batch) if b is not None and b.num_rows]
+            if not rows:
+                continue
+            rows = pa.Table.from_batches(rows).combine_chunks()
+            token = rows["token"].to_numpy()
+            cuts = np.append(np.flatnonzero(np.append(True, token[1:] != token[:-1])), len(token))
+            held = rows.slice(cuts[-2]).to_batches()[0] if batch is not None else None
+            ids, size, part = (rows[c].to_numpy() for c in ("set_id", "size", "part"))
+            points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
+            found = [np.zeros((0, 2), np.int64)]
+            for a, b in zip(cuts[:-1], cuts[1:] if batch is None else cuts[1:-1]):
+                found.append(ids[a:b][tree_pairs(points[a:b], size[a:b], part[a:b], percent, best)].reshape(-1, 2))
+            pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return materialize(rows.mapInArrow(run, "a long, b long").distinct(), "candidates")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
@@ -191,11 +268,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     texts = text_rows(docs, id_column, text_column)
     kind = texts.schema["doc_id"].dataType.simpleString()
 
-    def point(doc_id, shingles, _):
-        counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
-        return [doc_id], [_set_id(shingles)], [len(shingles)], [counts.astype("<u4").tobytes()]
-    points = materialize(_mapped(texts, point, f"doc_id {kind}, set_id long, size long, point binary", words), "points")
-    common = texts.sparkSession.sparkContext.broadcast(_common(texts, words))
+    points = materialize(_described(texts, words), "points")
+    common = texts.sparkSession.sparkContext.broadcast(_common(points))
+    points = points.drop("often")
 
     def rarest(_, shingles, seen):
         key, n = _set_id(shingles), len(shingles)
@@ -210,35 +285,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     group = Window.partitionBy("token")
     shared = materialize(tokens.withColumn("least", F.min("set_id").over(group)).withColumn("most", F.max("set_id").over(group))
                          .where("least != most").drop("least", "most").distinct(), "shared-shingles")
-    links = _verified(texts, _neighbours(shared), words, percent)
-    parts = components(links)
-
-    placed = shared.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
-    open_tokens = materialize(placed.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y"))
-                              .where("x != y").select("token"), "open-shingles")
     one_point = points.groupBy("set_id").agg(F.first("point").alias("point"))
-    rows = (placed.join(open_tokens, "token", "left_semi").join(one_point, "set_id")
-            .select("token", "set_id", "size", "part", "point").repartition("token").sortWithinPartitions("token"))
-
-    def search(batches):
-        held = None
-        for batch in itertools.chain(batches, [None]):
-            rows = pa.Table.from_batches([b for b in (held, batch) if b is not None and b.num_rows] or
-                                         [pa.record_batch([pa.array([], pa.int64())], ["token"])]).combine_chunks()
-            if not rows.num_rows:
-                continue
-            token = rows["token"].to_numpy()
-            cuts = np.append(np.flatnonzero(np.append(True, token[1:] != token[:-1])), len(token))
-            held = rows.slice(cuts[-2]).to_batches()[0] if batch is not None else None
-            ids, size, part = (rows[c].to_numpy() for c in ("set_id", "size", "part"))
-            points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
-            found = [np.zeros((0, 2), np.int64)]
-            for a, b in zip(cuts[:-1], cuts[1:] if batch is None else cuts[1:-1]):
-                found.append(ids[a:b][tree_pairs(points[a:b], size[a:b], part[a:b], percent)].reshape(-1, 2))
-            pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-    more = materialize(rows.mapInArrow(search, "a long, b long").distinct(), "candidates")
-    parts = components(links.unionAll(_verified(texts, more, words, percent)))
+    near = materialize(_within_bound(_neighbours(shared, percent), one_point, percent), "neighbours")
+    # Shingles that the same sets share would only repeat the search.
+    groups = shared.groupBy("token").agg(F.bit_xor(F.xxhash64("set_id")).alias("who"), F.count("*").alias("n"))
+    shared = materialize(shared.join(groups.groupBy("who", "n").agg(F.min("token").alias("token")).select("token"),
+                                     "token", "left_semi"), "search-groups")
+    one_point = materialize(points.join(shared.select("set_id").distinct(), "set_id", "left_semi")
+                            .groupBy("set_id").agg(F.first("point").alias("point")), "indexed-points")
+    verifier = Verifier(texts, words, percent)
+    links = verifier.links(materialize(_within_bound(_neighbours(shared, percent), one_point, percent), "neighbours"))
+    parts = components(links)
+    # Each set is first linked to those that look nearest, which joins most of a group of near copies;
+    # the last search takes every pair between the components that are left.
+    for best in (2, 2, None):
+        links = links.unionAll(verifier.links(_search(shared, parts, one_point, percent, best)))
+        parts = components(links)
 
     of_set = points.where("size > 0").join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     names = materialize(of_set.groupBy("part").agg(F.min("doc_id").alias("component_id")), "components")
