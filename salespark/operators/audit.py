@@ -83,10 +83,16 @@ def ingested_rows(lines: DataFrame, ledger: DataFrame, landing: DataFrame) -> Da
     return ingested_rows_of(flag_pending_lines(lines, ledger, landing))
 
 
-def audit_of(flagged: DataFrame) -> DataFrame:
-    """Per pending file: lines read, lines inserted and why nothing was inserted."""
-    return (flagged.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("rows_read"),
+def audit_of(flagged: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Per pending file: lines read, lines inserted and why nothing was inserted.
+
+    ``files`` (file_name) adds files that were read and have no line.
+    """
+    rows = flagged.select("file_name", F.lit(1).alias("line"), "accepted")
+    if files is not None:
+        rows = rows.unionAll(files.select("file_name", F.lit(None).cast("int"), F.lit(False)))
+    return (rows.groupBy("file_name")
+            .agg(F.count("line").alias("rows_read"),
                  F.count_if(F.col("accepted")).alias("rows_inserted"))
             .withColumn("reason", F.when(F.col("rows_inserted") == 0, F.lit(NOTHING_INSERTED))))
 
@@ -157,13 +163,14 @@ def ignored_corrections(lines: DataFrame, landing: DataFrame) -> DataFrame:
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """An order-independent fingerprint of each file's multiset of lines.
 
-    Each line is hashed twice (64-bit, over its JSON form so nulls and positions are distinct)
-    and the hashes are summed as exact decimals, together with the line count. Equal files have
-    equal fingerprints; a false match needs two independent 64-bit sums to collide.
+    Each line's typed values are hashed twice (64-bit, with a flag for each null, which the hash
+    itself skips) and the hashes are summed as exact decimals, together with the line count. Equal
+    files have equal fingerprints; a false match needs two independent 64-bit sums to collide.
     """
-    body = F.to_json(F.struct(*[c for c in schemas.ORDER_LINE_COLUMNS if c != "file_name"]))
-    h1 = F.xxhash64(body).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.concat(body, F.lit("#"))).cast("decimal(38,0)")
+    columns = [F.col(c) for c in schemas.ORDER_LINE_COLUMNS if c != "file_name"]
+    body = columns + [c.isNull() for c in columns]
+    h1 = F.xxhash64(*body).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("#"), *body).cast("decimal(38,0)")
     return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"),
                                           F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
 

@@ -4,12 +4,13 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salespark import schemas
 from salespark.operators import audit, fact as fact_ops, marts, metrics, quality, questions
 from salespark.plans import ingest
-from salespark.sources import warehouse as W
+from salespark.sources import order_csv, warehouse as W
 from tests.conftest import write_text
 
 HEADER = "order_id,customer_id,product_id,quantity,amount,order_date\n"
@@ -185,3 +186,33 @@ def test_anomaly_threshold_is_exact_in_cents(spark):
     fact = _fact(spark, [("1", dt.date(2024, 1, 1), 1, 105.02, "Retail", "Lamp"),
                          ("2", dt.date(2024, 2, 1), 1, 70.01, "Retail", "Lamp")])
     assert [r["month"] for r in metrics.sales_anomalies(fact).collect()] == ["2024-02"]
+
+
+def test_file_names_and_empty_files_are_recorded_as_they_are(spark, folder, warehouse):
+    """Names made up for the test hold characters that URLs and path patterns treat specially."""
+    header = "order_id,customer_id,product_id,quantity,amount,order_date\n"
+    names = ["orders 100%25.csv", "orders+a.csv", "orders [1].csv", "only header.csv"]
+    for i, name in enumerate(names):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(header + (f",1,1,1,{i}.00,2025-01-01\n" if i < 3 else ""))
+    for _ in range(2):
+        ingest.ingest_folder(spark, folder, warehouse)
+    read = lambda t: warehouse.read(spark, t)
+    assert sorted(r.source_file for r in read(W.LANDING).collect()) == sorted(names[:3])
+    assert sorted(r.file_name for r in read(W.LEDGER).collect()) == sorted(names)
+    assert {r.file_name: r.rows_read for r in read(W.LOAD_AUDIT).collect()} == dict(zip(names, (1, 1, 1, 0)))
+
+
+def test_value_past_the_last_slot_stops_the_job(spark, folder):
+    with open(f"{folder}/wide.csv", "w") as f:
+        f.write("order_id,customer_id,product_id,quantity,amount,order_date\n7,1,1,1,2.00,2025-01-01,,,,,,,lost\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        order_csv.read_order_files(spark, folder).collect()
+
+
+def test_files_a_microsecond_apart_are_not_copies(spark):
+    at = dt.datetime(2025, 1, 1, 10, 0, 0, 5)
+    line = lambda name, when: (name, None, 1, None, 1, None, Decimal("2.00"), dt.date(2025, 1, 1), when)
+    rows = [line("a", at), line("b", at.replace(microsecond=6)), line("c", at)]
+    lines = spark.createDataFrame(rows, schemas.ORDER_LINES)
+    assert [tuple(r) for r in audit.redelivered_files(lines).collect()] == [("a", "c", 1)]
