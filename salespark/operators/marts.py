@@ -157,6 +157,18 @@ def published_marts(fact: DataFrame, exact: bool = False) -> tuple[DataFrame, di
     return combined, out
 
 
+def published_totals(fact: DataFrame) -> DataFrame:
+    """``mart`` and its exact revenue ``total`` for the published marts, from one scan of the fact.
+
+    The totals are columns of a single aggregate over all marts' rows, so a mart without rows keeps its
+    line, with a null total.
+    """
+    combined, _ = published_marts(fact)
+    totals = combined.agg(*[F.sum(F.when(F.col("_gid") == _grouping_id(PUBLISHED_KEYS[m]), F.col("_revenue"))).alias(m)
+                            for m in PUBLISHED_MARTS])
+    return totals.unpivot([], list(PUBLISHED_MARTS), "mart", "total")
+
+
 def build_mart(fact: DataFrame, name: str, exact: bool = False) -> DataFrame:
     if name not in MART_BUILDERS:
         raise ValueError(f"unknown mart {name!r}")

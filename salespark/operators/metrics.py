@@ -171,21 +171,12 @@ def products_ranked(fact: DataFrame) -> DataFrame:
 def mart_reconciliation(fact: DataFrame) -> DataFrame:
     """Each published mart's exact revenue total against the fact's total.
 
-    The marts come from one grouping-sets aggregation over the fact, so the fact is scanned once
-    for the marts and once for its own total.
+    The fact is scanned once for all marts and once for its own total.
     """
     fact_total = fact.agg(F.sum("amount")).scalar()
-    _, built = marts.published_marts(fact, exact=True)
-    parts = []
-    for name in marts.PUBLISHED_MARTS:
-        parts.append(built[name].agg(F.sum(marts.revenue_column(name)).alias("_mart"))
-                     .select(F.lit(name).alias("mart"), "_mart"))
-    unioned = parts[0]
-    for part in parts[1:]:
-        unioned = unioned.unionByName(part)
-    return unioned.select(
-        "mart", to_money("_mart").alias("mart_total"), to_money(fact_total).alias("fact_total"),
-        F.col("_mart").eqNullSafe(fact_total).alias("matches"))
+    return marts.published_totals(fact).select(
+        "mart", to_money("total").alias("mart_total"), to_money(fact_total).alias("fact_total"),
+        F.col("total").eqNullSafe(fact_total).alias("matches"))
 
 
 # Reference SQL (DuckDB) stating each metric over the exported sales fact.

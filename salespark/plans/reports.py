@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark import schemas
-from salespark.operators import audit, fact as fact_ops, keys, marts, metrics, quality, questions, staging
+from salespark.operators import (audit, fact as fact_ops, history, keys, marts, metrics, quality, questions,
+                                 staging)
 from salespark.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -159,6 +160,24 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.kpi_summary(_fact(spark, folder))
 
 
+# -- customers and months over time ------------------------------------------------------------------
+
+def customer_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_first_purchase(_fact(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return history.cohort_retention(_fact(spark, folder))
+
+
+def monthly_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_revenue_restatements(_t(spark, folder, T.LANDED_ORDERS))
+
+
+def sales_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return history.sales_funnel(_t(spark, folder, T.EVENTS))
+
+
 # -- data quality -----------------------------------------------------------------------------------
 
 def _four(spark: SparkSession, folder: str):

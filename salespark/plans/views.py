@@ -7,9 +7,13 @@ uses them. Marts are read through an allow-list.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salespark.operators import marts, staging
+from salespark.plans import reports
 from salespark.sources import warehouse as W
 from salespark.sources.warehouse import Warehouse
 
@@ -31,6 +35,20 @@ def publish_views(spark: SparkSession, warehouse: Warehouse) -> list[str]:
     return list(views)
 
 
+def publish_model_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the staging models and the enriched fact of a folder of exports as views that store no
+    rows, and list each view's columns and row count."""
+    models = {"stg_customers": reports.stg_customers, "stg_products": reports.stg_products,
+              "stg_orders": reports.stg_orders, "int_sales_enriched": reports.sales_enriched}
+    listed = []
+    for name, model in models.items():
+        model(spark, folder).createOrReplaceTempView(name)
+        view = spark.table(name)
+        listed.append(view.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("view_name"), F.array(*map(F.lit, view.columns)).alias("column_names"), "row_count"))
+    return reduce(DataFrame.unionAll, listed)
+
+
 def read_published_mart(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
     """A published mart by name; names outside the six published marts are refused."""
     if name not in marts.PUBLISHED_MARTS:

@@ -12,6 +12,7 @@ LANDED_ORDERS = "landed_orders"
 FILE_LEDGER = "file_ledger"
 SALES_FACT = "sales_fact"
 QUESTIONS = "questions"
+EVENTS = "events"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["customer_rows", "product_rows", "order_files", "landed_orders", "file_ledger",
-          "sales_fact", "questions"]
+          "sales_fact", "questions", "events"]
 
 
 def connect(folder: str):

@@ -1,8 +1,10 @@
 """Physical plans: built-in expressions only, partial aggregation, no funnel into one task."""
 
+import re
+
 import pytest
 
-from salespark.plans import reports
+from salespark.plans import reports, views
 
 
 def _plan(df) -> str:
@@ -27,6 +29,24 @@ def test_marts_aggregate_partially_before_the_shuffle(spark, data_dir):
     assert "partial_sum" in plan
 
 
+def test_marts_are_reconciled_with_two_scans_of_the_fact(spark, data_dir):
+    df = reports.mart_reconciliation(spark, f"{data_dir}/sf0.001")
+    scans = re.findall(r"ReadSchema: (\S+)", _plan(df))
+    # The fact's own total reads amounts alone; the plan names this subquery twice but runs it once.
+    assert len([s for s in scans if s != "struct<amount:decimal(18,2)>"]) == 1
+    df.collect()
+    assert "ReusedSubquery" in _plan(df)
+
+
+def test_published_views_store_no_rows_and_are_listed(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    listed = {r.view_name: r for r in views.publish_model_views(spark, folder).collect()}
+    assert set(listed) == {"stg_customers", "stg_products", "stg_orders", "int_sales_enriched"}
+    assert listed["stg_customers"].column_names == ["customer_id", "customer_name", "segment"]
+    assert listed["int_sales_enriched"].row_count == spark.read.parquet(f"{folder}/sales_fact.parquet").count()
+    assert spark.table("stg_products").columns == listed["stg_products"].column_names
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     df = reports.landing_fact_gap(spark, f"{data_dir}/sf0.001")
     formatted = df._jdf.queryExecution().explainString(
