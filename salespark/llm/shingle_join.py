@@ -44,7 +44,8 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     for k in range(n):
         mixed = (mixed ^ hashes[k:len(hashes) - n + 1 + k]) * _FACTORS[k % 16]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -154,57 +155,54 @@ def _within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFram
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``set_id`` and ``shingles`` of the ``wanted`` ids, each once. A filter of fixed size keeps other
-    sets from being moved."""
-    bucket = F.pmod(F.xxhash64("set_id"), F.lit(COUNTERS)).cast("int")
-    bits = np.zeros(COUNTERS, bool)
-    bits[wanted.select(bucket.alias("b")).distinct().toArrow()["b"].to_numpy()] = True
+def _sets_of(texts: DataFrame, points: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``set_id`` and ``shingles`` of the ``wanted`` set ids, each once.
 
-    def one(_, shingles, seen):
-        key = _set_id(shingles)
-        if key in seen:
-            return None
-        seen.add(key)
-        return [key], [shingles.tobytes()]
+    One document stands for each set. A filter of fixed size over document ids tells which texts need
+    their shingles again, so that the others are neither hashed nor moved.
+    """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(COUNTERS)).cast("int")
+    first = points.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    bits = np.zeros(COUNTERS, bool)
+    bits[first.select(bucket.alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
-    def likely(batches):
+    def run(batches):
         for batch in batches:
             b = batch.column("bucket").to_numpy()
-            yield batch.select(["set_id", "shingles"]).filter(pa.array((shared.value[b >> 3] >> (7 - (b & 7))) & 1 == 1))
-    sets = (_mapped(texts, one, "set_id long, shingles binary", words).withColumn("bucket", bucket)
-            .mapInArrow(likely, "set_id long, shingles binary"))
+            chosen = batch.filter(pa.array((shared.value[b >> 3] >> (7 - (b & 7))) & 1 == 1))
+            for step in by_steps(iter([chosen])):
+                sets = [shingle_set(t, words) for t in step.column("text").to_pylist()]
+                ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
+                yield pa.record_batch(
+                    [pa.array([_set_id(s) for s in sets]),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
+                    ["set_id", "shingles"])
+    sets = texts.withColumn("bucket", bucket).mapInArrow(run, "set_id long, shingles array<long>")
     return materialize(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
 
 class Verifier:
     """Verifies pairs of set ids on their sets, which it reads from the texts only once each."""
 
-    def __init__(self, texts: DataFrame, words: int, percent: int):
-        self.texts, self.words, self.percent, self.sets = texts, words, percent, None
+    def __init__(self, texts: DataFrame, points: DataFrame, words: int, percent: int):
+        self.texts, self.points, self.words, self.percent, self.sets = texts, points, words, percent, None
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that overlap in at least ``percent`` of their union."""
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         if self.sets is not None:
             wanted = wanted.join(self.sets.select("set_id"), "set_id", "left_anti")
-        wanted, percent = materialize(wanted, "wanted-sets"), self.percent
+        wanted = materialize(wanted, "wanted-sets")
         if self.sets is None or wanted.head(1):
-            more = _sets_of(self.texts, wanted, self.words)
+            more = _sets_of(self.texts, self.points, wanted, self.words)
             self.sets = more if self.sets is None else self.sets.unionAll(more)
-        both = (pairs.join(self.sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(self.sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
-
-        def compare(batches):
-            for batch in batches:
-                held = []
-                for x, y in zip(batch.column("x"), batch.column("y")):
-                    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                    both = len(np.intersect1d(x, y, True))
-                    held.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
-        return materialize(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
+        shared = F.size(F.array_intersect("x", "y")).cast("long")
+        return materialize(
+            pairs.join(self.sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(self.sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+            .where((100 + self.percent) * shared >= self.percent * (F.size("x").cast("long") + F.size("y")))
+            .select("a", "b"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -277,30 +275,31 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         if not n or key in seen:
             return None
         seen.add(key)
-        often = common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-        order = np.argsort((often << np.uint64(44)) | (shingles >> np.uint64(20)), kind="stable")
-        first = shingles[order[:n + (-percent * n) // 100 + 1]]
+        often = common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+        some, rare = n + (-percent * n) // 100 + 1, shingles[often == 0]
+        # The sets are sorted, so only common shingles need to be put in order.
+        first = rare[:some] if len(rare) >= some else shingles[np.argsort(often, kind="stable")[:some]]
         return first.view(np.int64), np.full(len(first), key), np.full(len(first), n, np.int32)
     tokens = _mapped(texts, rarest, "token long, set_id long, size int", words)
     group = Window.partitionBy("token")
     shared = materialize(tokens.withColumn("least", F.min("set_id").over(group)).withColumn("most", F.max("set_id").over(group))
                          .where("least != most").drop("least", "most").distinct(), "shared-shingles")
-    one_point = points.groupBy("set_id").agg(F.first("point").alias("point"))
-    near = materialize(_within_bound(_neighbours(shared, percent), one_point, percent), "neighbours")
     # Shingles that the same sets share would only repeat the search.
     groups = shared.groupBy("token").agg(F.bit_xor(F.xxhash64("set_id")).alias("who"), F.count("*").alias("n"))
     shared = materialize(shared.join(groups.groupBy("who", "n").agg(F.min("token").alias("token")).select("token"),
                                      "token", "left_semi"), "search-groups")
     one_point = materialize(points.join(shared.select("set_id").distinct(), "set_id", "left_semi")
                             .groupBy("set_id").agg(F.first("point").alias("point")), "indexed-points")
-    verifier = Verifier(texts, words, percent)
+    verifier = Verifier(texts, points, words, percent)
     links = verifier.links(materialize(_within_bound(_neighbours(shared, percent), one_point, percent), "neighbours"))
     parts = components(links)
     # Each set is first linked to those that look nearest, which joins most of a group of near copies;
     # the last search takes every pair between the components that are left.
     for best in (2, 2, None):
-        links = links.unionAll(verifier.links(_search(shared, parts, one_point, percent, best)))
-        parts = components(links)
+        more = verifier.links(_search(shared, parts, one_point, percent, best))
+        if more.head(1):
+            links = links.unionAll(more)
+            parts = components(links)
 
     of_set = points.where("size > 0").join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     names = materialize(of_set.groupBy("part").agg(F.min("doc_id").alias("component_id")), "components")
@@ -317,8 +316,14 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"),
                        F.xxhash64("text").alias("text_id"))
     rows = rows.join(materialize(names, "kept-documents"), F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Whole rows are moved only where an id and its text repeat.
+    repeated = materialize(rows.groupBy(F.col("id").alias("r_id"), F.col("text_id").alias("r_text")).count()
+                           .where("count > 1").drop("count"), "repeated-rows")
+    is_repeated = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("text_id") == F.col("r_text"))
     same = Window.partitionBy("id", "text_id").orderBy("text_id")
-    return rows.withColumn("copy", F.row_number().over(same)).where("copy = 1").select("doc.*")
+    first = (rows.join(repeated, is_repeated, "left_semi").withColumn("copy", F.row_number().over(same))
+             .where("copy = 1").drop("copy"))
+    return rows.join(repeated, is_repeated, "left_anti").unionAll(first).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
