@@ -145,7 +145,8 @@ def kpi_summary(fact: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:
         F.coalesce(segment["segment"], F.lit("N/A")).alias("top_segment"),
         F.coalesce(segment["share"], zero).alias("top_segment_share"),
         "anomaly_count")
-    direction = F.when(F.col("percent_change") < 0, F.lit("decreased")).otherwise(F.lit("increased"))
+    direction = (F.when(F.col("percent_change") < 0, F.lit("decreased"))
+                 .when(F.col("percent_change") > 0, F.lit("increased")).otherwise(F.lit("changed")))
     summary = F.concat(
         F.lit("Revenue "), direction, F.lit(" by "),
         F.format_number(F.abs(F.col("percent_change")), 1), F.lit("% from "),

@@ -4,15 +4,17 @@ gating and mart publication."""
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark import schemas
-from salespark.operators import fact as fact_ops, marts, quality
+from salespark.operators import fact as fact_ops, keys, marts, quality, staging
 from salespark.plans.ingest import ingest_folder
 from salespark.session import materialize, shared_dir
 from salespark.sources import warehouse as W
+from salespark.sources.order_csv import list_order_files, read_order_files
 from salespark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -153,3 +155,23 @@ def nightly_refresh(spark: SparkSession, customer_rows: DataFrame, product_rows:
     steps += [(f"mart_rows:{r['mart']}", r["rows"]) for r in published]
     steps.append(("failed_tests_waived", published[0]["failed_tests_waived"] if published else 0))
     return spark.createDataFrame(steps, "step string, value bigint")
+
+
+def rebuild_warehouse(spark: SparkSession, customer_rows: DataFrame, product_rows: DataFrame, folder: str,
+                      warehouse: Warehouse, on_failure: str = RAISE) -> DataFrame:
+    """Replace every stored table with what the raw files give, whatever was stored; return the new fact.
+
+    Of lines with the same id those of the first file stay, as if all files had been loaded in order of
+    their names. The declared tests are reported before the marts are replaced.
+    """
+    snapshot_customers(spark, customer_rows, warehouse)
+    snapshot_products(spark, product_rows, warehouse)
+    lines = materialize(read_order_files(spark, folder), "all-lines")
+    loaded_at = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    warehouse.replace(staging.conform_orders(keys.first_file_wins(lines)).withColumn("created_at", loaded_at)
+                      .select(*schemas.LANDING_COLUMNS), W.LANDING)
+    warehouse.replace(list_order_files(spark, folder).select("file_name"), W.LEDGER)
+    warehouse.replace(fact_ops.build_fact(warehouse.read(spark, W.LANDING), *_dimensions(spark, warehouse)),
+                      W.SALES_FACT)
+    publish_marts(spark, warehouse, on_failure)
+    return warehouse.read(spark, W.SALES_FACT)

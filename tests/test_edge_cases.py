@@ -151,6 +151,7 @@ def test_no_data(spark):
     assert metrics.sales_anomalies(empty).count() == 0
     assert metrics.product_leader(empty).count() == 0
     kpi = metrics.kpi_summary(empty).collect()
+    assert "creased" not in kpi[0]["summary"]
     assert len(kpi) == 1
     k = kpi[0]
     assert (k["previous_revenue"], k["current_revenue"], k["percent_change"]) == (0.0, 0.0, 0.0)
