@@ -69,6 +69,16 @@ def _mapped(texts: DataFrame, row, schema: str, words: int) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
+def _packed(point: np.ndarray) -> bytes:
+    """The counts with all their lowest bytes first: the others are mostly zero and compress well."""
+    return point.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    planes = np.frombuffer(b"".join(points.to_pylist()), np.uint8).reshape(-1, 4, GROUPS)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+
+
 def _described(texts: DataFrame, words: int) -> DataFrame:
     """Set id, size and point of each text. The first row of each step also has ``often``: numbers of
     counters and what to add to them, for shingles that occur more than twice in that step."""
@@ -81,7 +91,7 @@ def _described(texts: DataFrame, words: int) -> DataFrame:
             often = np.stack([place, counts[counts > 2]]).tobytes()
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array([_set_id(s) for s in sets]), pa.array([len(s) for s in sets]),
-                 pa.array([p.astype("<u4").tobytes() for p in points]),
+                 pa.array([_packed(p) for p in points]),
                  pa.array([often] + [None] * (len(sets) - 1), pa.binary())],
                 ["doc_id", "set_id", "size", "point", "often"])
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -146,8 +156,7 @@ def _within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFram
     """The pairs (a, b) whose points allow an overlap of ``percent`` of the union."""
     def compare(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
-                    for c in ("x", "y"))
+            x, y = (_unpacked(batch.column(c)).astype(np.int64) for c in ("x", "y"))
             near = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
             yield batch.select(["a", "b"]).filter(pa.array(near))
     return (pairs.join(points.select(F.col("set_id").alias("a"), F.col("point").alias("x")), "a")
@@ -183,24 +192,35 @@ def _sets_of(texts: DataFrame, points: DataFrame, wanted: DataFrame, words: int)
 
 
 class Verifier:
-    """Verifies pairs of set ids on their sets, which it reads from the texts only once each."""
+    """Verifies pairs of set ids on their sets; reads each set from the texts, and tests each pair, once."""
 
     def __init__(self, texts: DataFrame, points: DataFrame, words: int, percent: int):
-        self.texts, self.points, self.words, self.percent, self.sets = texts, points, words, percent, None
+        self.texts, self.points, self.words, self.percent = texts, points, words, percent
+        self.sets = self.tested = None
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that overlap in at least ``percent`` of their union."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        """The pairs (a, b), smaller id first, that overlap in at least ``percent`` of their union. Pairs
+        of an earlier call are left out."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if self.tested is not None:
+            pairs = pairs.join(self.tested, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "new-pairs")
+        if self.tested is not None and not pairs.head(1):
+            return pairs
+        self.tested = pairs if self.tested is None else self.tested.unionAll(pairs)
+        used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = used
         if self.sets is not None:
             wanted = wanted.join(self.sets.select("set_id"), "set_id", "left_anti")
         wanted = materialize(wanted, "wanted-sets")
         if self.sets is None or wanted.head(1):
             more = _sets_of(self.texts, self.points, wanted, self.words)
             self.sets = more if self.sets is None else self.sets.unionAll(more)
+        sets = self.sets.join(used, "set_id", "left_semi")
         shared = F.size(F.array_intersect("x", "y")).cast("long")
         return materialize(
-            pairs.join(self.sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(self.sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+            pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
             .where((100 + self.percent) * shared >= self.percent * (F.size("x").cast("long") + F.size("y")))
             .select("a", "b"), "links")
 
@@ -245,7 +265,7 @@ def _search(shared: DataFrame, parts: DataFrame, points: DataFrame, percent: int
             cuts = np.append(np.flatnonzero(np.append(True, token[1:] != token[:-1])), len(token))
             held = rows.slice(cuts[-2]).to_batches()[0] if batch is not None else None
             ids, size, part = (rows[c].to_numpy() for c in ("set_id", "size", "part"))
-            points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
+            points = _unpacked(rows["point"])
             found = [np.zeros((0, 2), np.int64)]
             for a, b in zip(cuts[:-1], cuts[1:] if batch is None else cuts[1:-1]):
                 found.append(ids[a:b][tree_pairs(points[a:b], size[a:b], part[a:b], percent, best)].reshape(-1, 2))
