@@ -34,13 +34,11 @@ def measure(text: str) -> tuple[float, ...]:
     n = max(1, len(words))
     bytes_ = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
     letters = max(1, bytes_[_UPPER].sum() + bytes_[_LOWER].sum())
-    first = words[:2000]
     return (bytes_[_SYMBOL].sum() / n, bytes_[_UPPER].sum() / letters,
             sum(map(str.__eq__, words, words[1:])) / n, len(set(words)) / n ** 0.9,
-            sum(map(words.count, "|-*#")) / n if len(words) < 500 else
-            sum(len(w) == 1 and not w.isalnum() for w in words) / n,
+            sum(map(words.count, "|-*#")) / n,
             bytes_[33] / n, len(text) / n, (bytes_[46] + bytes_[63]) / n,
-            sum(len(w) <= 3 for w in first) / max(1, len(first)), float(len(words)))
+            sum(map((3).__ge__, map(len, words))) / n, float(len(words)))
 
 
 #: Each labeller votes poor above the first limit and good below the second.

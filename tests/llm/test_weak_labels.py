@@ -59,3 +59,13 @@ def test_quality_with_odd_and_no_rows(spark):
     assert quality.score_quality(docs).count() == 4
     assert quality.good_texts(docs).columns == docs.columns
     assert quality.score_quality(docs.where("false")).count() == 0
+
+
+def test_shares_do_not_depend_on_the_length():
+    text = "Quelle surprise ! Il y a deux raisons : a = b | et la suite. " * 3 + "Extraordinairement longues phrases. " * 9
+    names = ("symbols", "capitals", "lone_symbols", "exclamations", "word_length", "stops", "known_short")
+    shares = lambda t: [quality.measure(t)[quality.MEASURES.index(name)] for name in names]
+    for times in (10, 40):
+        assert np.allclose(shares(text * times), shares(text))
+    start, end = "it is so " * 700, "extraordinarily longwinded sentences " * 700
+    assert np.isclose(shares(start + end)[-1], shares(end + start)[-1])
