@@ -114,7 +114,7 @@ def _with_surroundings(positions: DataFrame) -> DataFrame:
         for rows, before, after in _same_as_neighbours(batches, ("rank", "whole")):
             yield pa.record_batch([*rows.columns, pa.array(before | after), pa.array(~before)],
                                   [*rows.schema.names, "repeated", "first"])
-    return (positions.repartition("rank").sortWithinPartitions("rank", "whole").mapInArrow(
+    return (positions.repartition("rank", "whole").sortWithinPartitions("rank", "whole").mapInArrow(
         run, "text_id long, low int, high int, whole long, rank long, repeated boolean, first boolean"))
 
 
@@ -141,48 +141,34 @@ def _in_any(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _border_strings(texts: DataFrame, borders: DataFrame, length: int) -> DataFrame:
-    """Compare the single strings of ``borders`` (text_id, rank, low, high, repeated) with those of the
-    same rank; returns stretches (text_id, start, end) of texts whose strings occur elsewhere."""
+    """Compare the single strings of ``borders`` (text_id, rank, low, high, repeated); returns the strings
+    (text_id, start, end) that occur elsewhere.
+
+    Strings are counted by their hash before they move, so however many texts surround one passage
+    differently, no task has to hold them together.
+    """
     def cut(batches):
+        seen: set = set()
         for batch in by_steps(batches):
-            rows = [(p["rank"], text_id, p["low"], p["repeated"], text[p["low"]:p["high"] + length])
-                    for text, text_id, places in zip(*(batch.column(c).to_pylist()
-                                                       for c in ("text", "text_id", "places"))) for p in places]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()))],
-                                  ["rank", "text_id", "low", "repeated", "around"])
-
-    def compare(rows: list[tuple]) -> pa.RecordBatch:
-        keys, sizes = [], []
-        for rank, _, _, _, around in rows:
-            start = np.arange(len(around) - length + 1)
-            keys.append(Spans(np.frombuffer(around, np.uint8))(start, start + length) + np.uint64(rank % 2 ** 64))
-            sizes.append(len(start))
-        _, at, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        found = []
-        for (_, text_id, low, repeated, _), twice in zip(rows, np.split(count[at] > 1, np.cumsum(sizes)[:-1])):
-            if not repeated and twice.any():
-                edge = np.flatnonzero(np.diff(np.concatenate([[False], twice, [False]]).astype(np.int8)))
-                found += [(text_id, low + a, low + b - 1 + length) for a, b in edge.reshape(-1, 2).tolist()]
-        columns = list(zip(*found)) or [()] * 3
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
-                               ["text_id", "start", "end"])
-
-    def by_rank(batches):
-        held: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(held) >= 5000 and row[0] != held[-1][0]:
-                    yield compare(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield compare(held)
-    places = borders.groupBy("text_id").agg(F.collect_set(F.struct("rank", "low", "high", "repeated")).alias("places"))
-    around = texts.join(places, "text_id").select("text_id", "text", "places").mapInArrow(
-        cut, "rank long, text_id long, low int, repeated boolean, around binary")
-    return (around.repartition("rank").sortWithinPartitions("rank")
-            .mapInArrow(by_rank, "text_id long, start int, end int"))
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+            for text, text_id, places in zip(*(batch.column(c).to_pylist() for c in ("text", "text_id", "places"))):
+                if text_id in seen:
+                    continue
+                seen.add(text_id)
+                spans = Spans(np.frombuffer(text, np.uint8))
+                for p in places:
+                    start = np.arange(p["low"], p["high"] + 1)
+                    found.append((spans(start, start + length), np.full(len(start), text_id), start,
+                                  np.full(len(start), p["repeated"])))
+            key, text_id, start, repeated = map(np.concatenate, zip(*found))
+            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(text_id), pa.array(start.astype(np.int32)),
+                                   pa.array(repeated)], ["key", "text_id", "start", "repeated"])
+    places = borders.groupBy("text_id").agg(F.collect_set(F.struct("low", "high", "repeated")).alias("places"))
+    strings = materialize(texts.join(places, "text_id").select("text_id", "text", "places").mapInArrow(
+        cut, "key long, text_id long, start int, repeated boolean"), "border-strings")
+    twice = strings.groupBy("key").count().where("count > 1").select("key")
+    return (strings.where("not repeated").join(twice, "key", "left_semi")
+            .select("text_id", "start", (F.col("start") + length).alias("end")))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:

@@ -48,6 +48,19 @@ def test_equals_brute_force(spark, seed, length):
     assert all(len((r.doc.text or "").encode()) == len(r.kept) + r.n_removed for r in rows)
 
 
+def test_one_passage_in_different_texts_is_counted_before_it_moves(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choice("abcde") for _ in range(5)) for _ in range(n))
+    passage = words(20)
+    texts = [words(30) + passage + words(30) for _ in range(50)]
+    rows = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "text_id long, text binary")
+    spans = suffix_dedup.repeated_spans(rows, 60)
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and "hashpartitioning(rank" not in plan
+    found = spans.groupBy("text_id").agg({"start": "min", "end": "max"}).collect()
+    assert len(found) == 50 and all(r["max(end)"] - r["min(start)"] >= len(passage) for r in found)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.remove_repeats(docs).count() == 0
