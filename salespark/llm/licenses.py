@@ -2,13 +2,15 @@
 
 Every template is fingerprinted by winnowing: of the hashes of its letter sequences, the smallest in
 each window is kept. These fingerprints form an inverted index. A text that holds one of them becomes
-a candidate for the template; the words around the hit are then aligned with the template's words
-inside a band, which gives the matched share and the span in the text.
+a candidate for the template; from every hit on, the words of the text are aligned with the template's
+inside a band, which gives the matched share and the span in the text. Hits of one place are aligned once.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salespark.llm.corpus import by_steps, table, text_rows
 
 #: Letters in a fingerprinted sequence, sequences in a winnowing window, and words that an alignment
-#: may drift from the diagonal.
+#: may drift from the diagonal at least; for long templates it is a fifth of their words.
 GRAM, WINDOW, BAND = 16, 6, 6
 
 #: Short notices by which texts declare their license, by SPDX identifier.
@@ -56,69 +58,110 @@ def gram_hashes(text: str) -> np.ndarray:
     return (eight[:n] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def word_at(text: str, letters: np.ndarray, starts: list[int]) -> np.ndarray:
+    """For places in the letters of :func:`gram_hashes`, the number of the word that holds each."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    kept = np.flatnonzero(~np.isin(data, np.frombuffer(_OTHERS, np.uint8)))
+    character = np.cumsum((data & 0xC0) != 0x80) - 1
+    return np.maximum(np.searchsorted(starts, character[kept[letters]], "right") - 1, 0)
+
+
+class Template:
+    """The words of a template and, for either direction, the places of each as bits of an integer."""
+
+    def __init__(self, words: list[str]):
+        self.size, self.counts = len(words), Counter(words)
+        self.drift = max(BAND, len(words) // 5)
+        self.letters = np.cumsum([0, *sorted(len(w.encode()) for w in words)])
+        self.places: tuple[dict[str, int], dict[str, int]] = ({}, {})
+        for places, ordered in zip(self.places, (words, words[::-1])):
+            for i, word in enumerate(ordered):
+                places[word] = places.get(word, 0) | 1 << i
+
+    def common(self, words: list[str], backwards: bool = False) -> tuple[int, int]:
+        """Length of the longest common subsequence with ``words``, and how many of them it takes."""
+        places, full = self.places[backwards], (1 << self.size) - 1
+        free, best, taken = full, 0, 0
+        for n, word in enumerate(words, 1):
+            held = free & places.get(word, 0)
+            if held:
+                free = ((free + held) | (free - held)) & full
+                if self.size - free.bit_count() > best:
+                    best, taken = best + 1, n
+        return best, taken
+
+    def aligned(self, words: list[str], low: int, high: int, limit: int, least: float) -> list[tuple[int, int, int]]:
+        """(matched words, first, after the last) of the separate matches that start in ``words[low:high]``
+        and end before ``limit``."""
+        need, found = least * self.size, []
+        while True:
+            window = words[low:high]
+            if len(window) < need or sum((Counter(window) & self.counts).values()) < need:
+                return found
+            length, taken = self.common(window)
+            if length < need:
+                return found
+            end = low + taken
+            start = end - self.common(window[:taken][::-1], True)[1]
+            whole = min(limit, start + self.size + self.drift)
+            if whole > high:
+                high = whole
+                continue
+            found += [*self.aligned(words, low, start, start, least), (length, start, end)]
+            low = end
+
+
 class TemplateIndex:
-    """Winnowed fingerprints of the templates and the words to align."""
+    """Winnowed fingerprints of the templates, with the word at which each starts, and the templates."""
 
     def __init__(self, templates: dict[str, str]):
-        self.names, self.words, found = list(templates), [], []
+        self.names, self.templates, found = list(templates), [], []
         for i, text in enumerate(templates.values()):
-            self.words.append([w.lower() for w in _WORD.findall(text)])
+            words = list(_WORD.finditer(text))
+            self.templates.append(Template([w.group().lower() for w in words]))
             hashes = gram_hashes(text)
-            for at in range(max(1, len(hashes) - WINDOW + 1)) if len(hashes) else ():
-                found.append((int(hashes[at:at + WINDOW].min()), i))
+            if not len(hashes):
+                continue
+            chosen = {int(hashes[at:at + WINDOW].min()) for at in range(max(1, len(hashes) - WINDOW + 1))}
+            places = np.flatnonzero(np.isin(hashes, np.array(list(chosen), np.uint64)))
+            numbers = word_at(text, places, [w.start() for w in words])
+            found += zip(hashes[places].tolist(), itertools.repeat(i), numbers.tolist())
         found = sorted(set(found))
-        self.prints = np.array([p for p, _ in found], np.uint64)
-        self.owners = np.array([o for _, o in found])
-        self.seen = np.zeros(1 << 16, bool)
-        self.seen[(self.prints >> np.uint64(48)).astype(np.int64)] = True
-
-    def candidates(self, text: str) -> list[int]:
-        """Templates that share a fingerprint with the text."""
-        hashes = gram_hashes(text)
-        hashes = np.unique(hashes[self.seen[(hashes >> np.uint64(48)).astype(np.int64)]])
-        return sorted(set(self.owners[np.isin(self.prints, hashes)].tolist())) if len(hashes) else []
+        self.prints = np.array([p for p, _, _ in found], np.uint64)
+        self.owners, self.numbers = (np.array([f[k] for f in found], np.int64) for k in (1, 2))
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[(self.prints >> np.uint64(44)).astype(np.int64)] = True
 
     def matches(self, text: str, least: float) -> list[tuple[str, float, int, int]]:
         """(template, matched share, start, end) for each place where at least ``least`` matches."""
-        found, spans = [], None
-        for i in self.candidates(text):
-            spans = spans or [(m.group().lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
-            template, after = self.words[i], 0
-            places: dict[str, list[int]] = {}
-            for k, (word, _, _) in enumerate(spans):
-                places.setdefault(word, []).append(k)
-            rare = min((w for w in template if w in places), key=lambda w: (len(places[w]), w), default=None)
-            for k in places.get(rare, ()):
-                if k < after:
+        hashes = gram_hashes(text)
+        at = np.flatnonzero(self.seen[(hashes >> np.uint64(44)).astype(np.int64)])
+        first, last = (np.searchsorted(self.prints, hashes[at], side) for side in ("left", "right"))
+        # One entry for each fingerprint of the text and each place of it in a template.
+        times = last - first
+        entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at, owners, letters = np.repeat(at, times), self.owners[entry], len(hashes) + GRAM - 1
+        # A text with too few letters for the words that must match cannot hold the template.
+        possible = [i for i in np.unique(owners).tolist()
+                    if letters >= self.templates[i].letters[int(np.ceil(least * self.templates[i].size))]]
+        if not possible:
+            return []
+        spans = [(m.group().lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
+        words, found = [w for w, _, _ in spans], []
+        starts = word_at(text, at, [s for _, s, _ in spans]) - self.numbers[entry]
+        for i in possible:
+            template, after, tried = self.templates[i], 0, None
+            for start in np.unique(starts[owners == i]).tolist():
+                if tried is not None and start <= tried + template.drift:
                     continue
-                first = max(0, k - template.index(rare) - BAND)
-                held = align(template, [w for w, _, _ in spans[first:first + len(template) + 2 * BAND]])
-                if len(held) >= least * len(template):
-                    start, end = first + held[0], first + held[-1]
-                    found.append((self.names[i], len(held) / len(template), spans[start][1], spans[end][2]))
-                    after = end + 1
+                tried = start
+                low, high = max(after, start - template.drift), start + template.size + 2 * template.drift
+                for length, begin, end in template.aligned(words, low, max(low, high), len(words), least):
+                    found.append((self.names[i], length / template.size, spans[begin][1], spans[end - 1][2]))
+                    after = end
         return found
 
 
-def align(template: list[str], words: list[str]) -> list[int]:
-    """Positions in ``words`` of the longest common subsequence with ``template``, looking only at
-    pairs whose distance from the diagonal stays within the band."""
-    best: dict[tuple[int, int], tuple[int, tuple]] = {}
-    empty = (0, ())
-    for i in range(len(template)):
-        for j in range(max(0, i - 1), min(len(words), i + 2 * BAND + 1)):
-            options = [best.get((i - 1, j), empty), best.get((i, j - 1), empty)]
-            if template[i] == words[j]:
-                length, path = best.get((i - 1, j - 1), empty)
-                options.append((length + 1, (path, j)))
-            best[i, j] = max(options, key=lambda o: o[0])
-    path, held = max(best.values(), key=lambda o: o[0], default=empty)[1], []
-    while path:
-        path, j = path
-        held.append(j)
-    return held[::-1]
-
-
 @lru_cache(maxsize=2)
 def _index(templates: tuple) -> TemplateIndex:
     return TemplateIndex(dict(templates))

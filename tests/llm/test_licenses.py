@@ -18,6 +18,17 @@ def test_notices_are_found_with_their_spans(spark):
     assert licenses.find_licenses(docs.where("false")).count() == 0
 
 
+def test_notices_that_lack_a_rare_word_are_found(spark):
+    gpl = licenses.TEMPLATES["GPL-3.0"]
+    partly = gpl.replace("General ", "")
+    texts = [f"{gpl}. Some words of “other” text stand between. {partly}.", f"{partly} {gpl} {partly}",
+             f"{partly}. " + "Plain words follow. " * 50 + "In general."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.start, r.end) for r in licenses.find_licenses(docs).collect() if r.license == "GPL-3.0")
+    assert [(i, texts[i][a:b]) for i, a, b in found] == [
+        (0, gpl), (0, partly), (1, partly), (1, gpl), (1, partly), (2, partly)]
+
+
 def test_every_notice_of_the_documents_is_found(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     got = {tuple(r) for r in licenses.licensed_documents(spark, f"{data_dir}/sf0.1").select("doc_id", "license").collect()}
