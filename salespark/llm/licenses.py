@@ -12,6 +12,7 @@ import itertools
 import re
 from collections import Counter
 from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +25,40 @@ from salespark.llm.corpus import by_steps, table, text_rows
 GRAM, WINDOW, BAND = 16, 6, 6
 
 #: Short notices by which texts declare their license, by SPDX identifier.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met",
-    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-                "fee is hereby granted",
-    "GPL-text": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation",
 }
+_GNU_HEADER = (
+    "{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public "
+    "License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any "
+    "later version. {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1}General Public License "
+    "for more details.")
+#: What the licenses ask to be put at the head of each file.
+HEADERS = {
+    "Apache-2.0-header":
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+        "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for "
+        "the specific language governing permissions and limitations under the License.",
+    "MPL-2.0-header":
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "GPL-2.0-header": _GNU_HEADER.format("This program", "", "2"),
+    "GPL-3.0-header": _GNU_HEADER.format("This program", "", "3"),
+    "LGPL-2.1-header": _GNU_HEADER.format("This library", "Lesser ", "2.1"),
+    "LGPL-3.0-header": _GNU_HEADER.format("This library", "Lesser ", "3"),
+}
+#: Whole licenses. Related ones match the same text; the coverage tells which it is.
+TEXTS = {f"{file.name.removesuffix('.txt')}-text": file.read_text(encoding="utf-8")
+         for file in sorted(files("salespark.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)}
+TEMPLATES = NOTICES | HEADERS | TEXTS
 
 _LETTERS = bytes(range(256)).lower()
 _OTHERS = bytes(b for b in range(128) if not chr(b).isalnum())

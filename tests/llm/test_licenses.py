@@ -29,6 +29,16 @@ def test_notices_that_lack_a_rare_word_are_found(spark):
         (0, gpl), (0, partly), (1, partly), (1, gpl), (1, partly), (2, partly)]
 
 
+def test_whole_licenses_are_covered_to_their_end(spark):
+    names = ["MIT-text", "BSD-2-Clause-text", "BSD-3-Clause-text", "MPL-2.0-text", "LGPL-2.1-text", "Apache-2.0-header"]
+    texts = ["Some words before. " + licenses.TEMPLATES[n].strip() for n in names]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license): r for r in licenses.find_licenses(docs).collect()}
+    for i, name in enumerate(names):
+        assert found[i, name].coverage == 1 and found[i, name].start == 19 and found[i, name].end >= len(texts[i]) - 2
+    assert found[2, "BSD-3-Clause-text"].coverage > found[1, "BSD-3-Clause-text"].coverage
+
+
 def test_every_notice_of_the_documents_is_found(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     got = {tuple(r) for r in licenses.licensed_documents(spark, f"{data_dir}/sf0.1").select("doc_id", "license").collect()}
