@@ -28,8 +28,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that starts at more than one place."""
-    kept = suffix_dedup.without_repeats(docs)
+    """Cut every passage of more than 50 words that starts at more than one place."""
+    kept = suffix_dedup.without_repeated_passages(docs, words=51)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

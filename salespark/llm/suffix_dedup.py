@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark.llm.corpus import by_steps, table
-from salespark.llm.span_hash import Spans, window_minimum
+from salespark.llm.span_hash import SPACE, Spans, window_minimum
 from salespark.session import materialize
 
 #: Positions in a sampling window, for strings of 400 bytes; shorter strings get shorter windows.
 WINDOW = 200
 #: Bits of the filter that keeps texts without repeats from being moved.
 FILTER_BITS = 1 << 22
+#: Bytes that stand for a word where repeats are counted in words.
+CODE = 4
 
 
 def sample_positions(data: np.ndarray, length: int, window: int) -> tuple[np.ndarray, ...]:
@@ -228,15 +230,46 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_column: str = "text"
                                                       lambda n, s: n + s["end"] - s["start"]))
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """All rows and columns of ``docs``; ``text`` loses the repeats. Where a cut goes through a
-    character, the rest of that character goes too."""
+def _word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = np.concatenate([[False], ~SPACE[data], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def _word_codes(text: str) -> bytes:
+    """A hash of :data:`CODE` bytes for each word."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return (Spans(data)(*_word_edges(data)) >> np.uint64(32)).astype("<u4").tobytes()
+
+
+def _without_words(text: str, spans: list[dict]) -> str:
+    """A text without the words that the stretches of its codes cover, and the space after them."""
+    data = text.encode()
+    starts = np.append(_word_edges(np.frombuffer(data, np.uint8))[0], len(data))
+    whole = [{"start": int(starts[-(-s["start"] // CODE)]), "end": int(starts[s["end"] // CODE])} for s in spans]
+    return _without(data, whole)[0].decode()
+
+
+def without_repeated_passages(docs: DataFrame, words: int = 51) -> DataFrame:
+    """All rows and columns of ``docs``; ``text`` loses every passage of ``words`` words that starts at more
+    than one place of the table, however long its words are and whatever space parts them."""
+    def encode(batches):
+        for batch in by_steps(batches):
+            yield pa.record_batch([batch.column("text_id"), pa.array(map(_word_codes, batch.column("text").to_pylist()),
+                                                                     pa.binary())], ["text_id", "text"])
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("text_id", F.xxhash64("text"))
+    codes = rows.select("text_id", "text").mapInArrow(encode, "text_id long, text binary")
+    spans = repeated_spans(codes, words * CODE)
+    spans = materialize(spans.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeats")
+    touched, clean = _in_any(rows, spans)
+
     @F.pandas_udf("string")
-    def characters(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda k: bytes(k).decode("utf-8", "ignore"))
-    rows = remove_repeats(docs, length)
-    return rows.select(*(characters("kept").alias(c) if c == "text" else F.col("doc")[c].alias(c)
-                         for c in docs.columns))
+    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else _without_words(t, list(s)) for t, s in zip(text, spans)], dtype=object)
+    touched = touched.join(spans, "text_id", "left").select("doc", cut("text", "spans").alias("text"))
+    return touched.unionAll(clean.select("doc", "text")).select(
+        *(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
