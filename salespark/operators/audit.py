@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salespark import schemas
 from salespark.functions.ranking import with_sequence
-from salespark.operators.keys import first_file_wins, new_keys_only
+from salespark.operators.keys import first_file_wins, known_ids, new_keys_only
 from salespark.operators.staging import conform_orders
 
 NOTHING_INSERTED = "already_loaded_or_duplicate_data"
@@ -198,8 +198,7 @@ def late_order_lines(lines: DataFrame) -> DataFrame:
 
 def landing_fact_gap(landing: DataFrame, fact: DataFrame) -> DataFrame:
     """Per source file, landing rows whose non-null id never reached the fact, and their amount."""
-    fact_ids = fact.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    missing = landing.where(F.col("order_id").isNotNull()).join(fact_ids, "order_id", "left_anti")
+    missing = landing.where(F.col("order_id").isNotNull()).join(known_ids(fact), "order_id", "left_anti")
     return missing.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("missing_rows"),
         F.sum("amount").cast(schemas.MONEY).alias("missing_amount"))

@@ -131,30 +131,42 @@ def _grouping_id(keys: list[str]) -> int:
     return sum(1 << (n - 1 - i) for i, k in enumerate(_ALL_KEYS) if k not in keys)
 
 
-def published_marts(fact: DataFrame, exact: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """All six published marts from one scan of the fact.
+#: What the stored totals of the published marts count, besides their keys.
+_MEASURES = ["_revenue", "units_sold", "_rows"]
 
-    One aggregation over grouping sets, combined map-side, yields every mart's rows; each mart is
-    that result filtered by its grouping id. Returns the combined aggregate (small: the sum of the
-    marts' sizes, worth caching while the marts are written) and the marts defined on it.
+
+def mart_totals(fact: DataFrame) -> DataFrame:
+    """The rows of all six published marts from one scan of the fact, with exact sums.
+
+    One aggregation over grouping sets, combined map-side; ``_gid`` tells which mart a row belongs to.
     """
     base = fact.select(month_text("order_date").alias("month"), "order_date", "segment",
                        "product_name", "customer_id", "customer_name", "quantity", "amount")
-    combined = (base.groupingSets([PUBLISHED_KEYS[m] for m in PUBLISHED_MARTS], *_ALL_KEYS)
-                .agg(F.grouping_id().alias("_gid"), exact_sum("amount").alias("_revenue"), _units(),
-                     F.count(F.lit(1)).alias("_rows")))
+    return (base.groupingSets([PUBLISHED_KEYS[m] for m in PUBLISHED_MARTS], *_ALL_KEYS)
+            .agg(F.grouping_id().alias("_gid"), exact_sum("amount").cast("decimal(38,2)").alias("_revenue"), _units(),
+                 F.count(F.lit(1)).alias("_rows")))
+
+
+def added_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The totals of two parts of a fact taken together."""
+    return (totals.unionByName(more).groupBy("_gid", *_ALL_KEYS)
+            .agg(*(F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in _MEASURES)))
+
+
+def published_marts(totals: DataFrame, exact: bool = False) -> dict[str, DataFrame]:
+    """The six published marts out of their totals (see :func:`mart_totals`)."""
     revenue = F.col("_revenue") if exact else to_money("_revenue")
     out = {}
     for name in PUBLISHED_MARTS:
         keys = PUBLISHED_KEYS[name]
-        part = combined.where(F.col("_gid") == _grouping_id(keys))
+        part = totals.where(F.col("_gid") == _grouping_id(keys))
         if name == CUSTOMER_LTV:
             out[name] = part.select(*keys, revenue.alias("lifetime_value"), F.col("_rows").alias("total_orders"))
         elif name in (TOP_PRODUCTS, TOP_PRODUCTS_DAY):
             out[name] = part.select(*keys, "units_sold", revenue.alias("revenue"))
         else:
             out[name] = part.select(*keys, revenue.alias("revenue"))
-    return combined, out
+    return out
 
 
 def published_totals(fact: DataFrame) -> DataFrame:
@@ -163,8 +175,7 @@ def published_totals(fact: DataFrame) -> DataFrame:
     The totals are columns of a single aggregate over all marts' rows, so a mart without rows keeps its
     line, with a null total.
     """
-    combined, _ = published_marts(fact)
-    totals = combined.agg(*[F.sum(F.when(F.col("_gid") == _grouping_id(PUBLISHED_KEYS[m]), F.col("_revenue"))).alias(m)
+    totals = mart_totals(fact).agg(*[F.sum(F.when(F.col("_gid") == _grouping_id(PUBLISHED_KEYS[m]), F.col("_revenue"))).alias(m)
                             for m in PUBLISHED_MARTS])
     return totals.unpivot([], list(PUBLISHED_MARTS), "mart", "total")
 

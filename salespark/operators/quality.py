@@ -71,23 +71,34 @@ def volume_and_freshness(landing: DataFrame) -> DataFrame:
                        F.max("order_date").alias("latest_order_date"))
 
 
-def landing_profile(landing: DataFrame, key: str = "order_id") -> DataFrame:
-    """Rows, null ids, repeated ids, rows of repeated ids and latest date from one scan.
+def profile_parts(landing: DataFrame, key: str = "order_id") -> DataFrame:
+    """The landing profile of the rows with and without an id. Parts of rows that share no id add up.
 
     Rows are first counted per id (partially, map-side), so a hot id adds one row per task.
     """
-    per_id = landing.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                      F.max("order_date").alias("_latest"))
-    return per_id.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
-        .alias("null_order_ids"),
-        F.count_if(F.col("_n") > 1).alias("duplicated_ids"),
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint")
-        .alias("duplicate_rows"),
+    per_id = landing.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max("order_date").alias("_latest"))
+    return per_id.groupBy(F.col(key).isNull().alias("without_id")).agg(
+        F.sum("_n").alias("row_count"), F.count_if(F.col("_n") > 1).alias("duplicated_ids"),
+        F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("duplicate_rows"),
         F.max("_latest").alias("latest_order_date"))
 
 
+def profile_of(parts: DataFrame) -> DataFrame:
+    """One row: rows, null ids, repeated ids, rows of repeated ids and latest date. The null id is one id."""
+    nulls, rows = F.col("without_id"), F.col("row_count")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return parts.agg(
+        total("row_count").alias("row_count"), total(F.when(nulls, rows)).alias("null_order_ids"),
+        total(F.when(nulls, (rows > 1).cast("int")).otherwise(F.col("duplicated_ids"))).alias("duplicated_ids"),
+        total(F.when(nulls, F.when(rows > 1, rows)).otherwise(F.col("duplicate_rows"))).alias("duplicate_rows"),
+        F.max("latest_order_date").alias("latest_order_date"))
+
+
+def landing_profile(landing: DataFrame, key: str = "order_id") -> DataFrame:
+    """The profile of the whole landing table from one scan."""
+    return profile_of(profile_parts(landing, key))
+
+
 def check_not_null(customers: DataFrame, products: DataFrame, landing: DataFrame,
                    fact: DataFrame) -> DataFrame:
     """The eleven not-null tests: rows of each model where the column is null."""
@@ -118,17 +129,28 @@ def check_unique(customers: DataFrame, products: DataFrame, landing: DataFrame,
         for m, c in UNIQUE_TESTS])
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
-    """Child rows whose non-null key matches no parent key (null keys never fail)."""
-    parent_keys = parent.select(F.col(parent_column or column).alias(column)).distinct()
-    return child.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Non-null keys of ``child`` that ``parent`` lacks, with their number of ``rows``.
+
+    Rows are counted per key before the join, so a customer with a tenth of all rows is one row of it.
+    """
+    counted = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(parent.select(column), column, "left_anti")
+
+
+def orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Child rows whose non-null key matches no parent key (null keys never fail).
+
+    The rows are matched with the few keys that fail, not with all of the parent.
+    """
+    return child.join(orphan_keys(child, column, parent).select(column), column, "left_semi")
 
 
 def check_relationship(landing: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The two relationship tests: landing rows whose customer or product has no snapshot row."""
     parents = {STG_CUSTOMERS: customers, STG_PRODUCTS: products}
     return _union([
-        orphans(landing, c, parents[parent]).agg(F.count(F.lit(1)).alias("failures"))
+        orphan_keys(landing, c, parents[parent]).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
         .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures")
         for m, c, parent in RELATIONSHIP_TESTS])
 

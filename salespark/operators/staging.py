@@ -25,11 +25,11 @@ def stg_orders(landing: DataFrame) -> DataFrame:
                           "amount", "order_date")
 
 
-def conform_orders(lines: DataFrame) -> DataFrame:
+def conform_orders(lines: DataFrame, *carried: str) -> DataFrame:
     """Order lines cast to the landing layout, ``unit_price`` derived from amount and quantity.
 
     The file's own ``unit_price`` and order time are discarded: the amount is the trusted figure.
-    ``source_file`` is the file the line came from. Nothing is filtered.
+    ``source_file`` is the file the line came from. Nothing is filtered. ``carried`` columns come along.
     """
     return lines.select(
         F.col("order_id").cast("string"),
@@ -40,6 +40,7 @@ def conform_orders(lines: DataFrame) -> DataFrame:
         F.col("amount").cast(schemas.MONEY),
         F.col("order_date").cast("date"),
         F.col("file_name").alias("source_file"),
+        *carried,
     )
 
 

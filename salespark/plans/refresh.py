@@ -10,75 +10,124 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark import schemas
+from salespark.functions import month_text
 from salespark.operators import fact as fact_ops, keys, marts, quality, staging
 from salespark.plans.ingest import ingest_folder
-from salespark.session import materialize, shared_dir
 from salespark.sources import warehouse as W
 from salespark.sources.order_csv import list_order_files, read_order_files
-from salespark.sources.warehouse import Warehouse
+from salespark.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 RAISE = "raise"
 WARN = "warn"
+#: The fact is stored in one folder per month of the order date.
+FACT_PART = "order_month"
+#: Exact totals behind the published marts, which later fact rows are added to.
+MART_TOTALS = "mart_totals"
 
 
 class QualityGateError(RuntimeError):
     """Raised when declared tests fail and publication was not waived."""
 
 
+def _customers(rows: DataFrame) -> DataFrame:
+    return rows.select(*schemas.CUSTOMERS.fieldNames())
+
+
+def _products(rows: DataFrame) -> DataFrame:
+    return rows.select("product_id", "product_name", "category", F.col("price").cast(schemas.MONEY).alias("price"))
+
+
 def snapshot_customers(spark: SparkSession, customer_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the customer dimension whole with the latest export; return the stored table."""
-    warehouse.replace(customer_rows.select(*schemas.CUSTOMERS.fieldNames()), W.CUSTOMERS)
+    warehouse.replace(_customers(customer_rows), W.CUSTOMERS)
     return warehouse.read(spark, W.CUSTOMERS)
 
 
 def snapshot_products(spark: SparkSession, product_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the product dimension whole with the latest catalogue; return the stored table."""
-    rows = product_rows.select("product_id", "product_name", "category",
-                               F.col("price").cast(schemas.MONEY).alias("price"))
-    warehouse.replace(rows, W.PRODUCTS)
+    warehouse.replace(_products(product_rows), W.PRODUCTS)
     return warehouse.read(spark, W.PRODUCTS)
 
 
-def _dimensions(spark: SparkSession, warehouse: Warehouse):
-    return warehouse.read(spark, W.CUSTOMERS), warehouse.read(spark, W.PRODUCTS)
+def _dimensions(change: Change):
+    return change.read(W.CUSTOMERS), change.read(W.PRODUCTS)
+
+
+def _by_month(fact: DataFrame) -> DataFrame:
+    """Fact rows with the month they are stored under. Spark gathers the rows of a month before they are
+    written, but splits large months over tasks."""
+    return fact.withColumn(FACT_PART, month_text("order_date")).hint("rebalance", F.col(FACT_PART))
 
 
 def refresh_sales_fact(spark: SparkSession, warehouse: Warehouse,
                        mode: str = fact_ops.NEW_KEYS) -> DataFrame:
     """Append new landing rows to the stored fact with current attributes; return them.
 
-    Stored rows are never revisited. The appended rows are materialized first, so the append
-    and the returned rows are the same rows even though the fact grows.
+    Stored rows are never revisited.
     """
-    shared_dir(spark)
-    customers, products = _dimensions(spark, warehouse)
-    rows = materialize(fact_ops.refresh_rows(warehouse.read(spark, W.LANDING),
-                                             warehouse.read(spark, W.SALES_FACT),
-                                             customers, products, mode), "fact-refresh")
-    warehouse.append(rows, W.SALES_FACT)
-    return rows
+    with warehouse.change(spark) as change:
+        rows = fact_ops.refresh_rows(change.read(W.LANDING), change.read(W.SALES_FACT), *_dimensions(change), mode)
+        written = change.write(_by_month(rows), W.SALES_FACT, FACT_PART)
+        change.add(written, W.SALES_FACT)
+        return change.read(W.SALES_FACT, folders=written)
 
 
 def rebuild_sales_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Overwrite the stored fact with a full build from the landing table; return it."""
-    customers, products = _dimensions(spark, warehouse)
-    warehouse.replace(fact_ops.build_fact(warehouse.read(spark, W.LANDING), customers, products),
-                      W.SALES_FACT)
+    """Replace the stored fact with a full build from the landing table; return it."""
+    with warehouse.change(spark) as change:
+        change.replace(_by_month(fact_ops.build_fact(change.read(W.LANDING), *_dimensions(change))), W.SALES_FACT, FACT_PART)
     return warehouse.read(spark, W.SALES_FACT)
 
 
-def upsert_sales_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Restate the stored fact by order id from the landing table; return the new fact.
+def _restate(change: Change, dropped: DataFrame, drop_nulls: bool, landed: DataFrame) -> None:
+    """Replace the fact rows whose id is in ``dropped`` (and, if told, those without an id) by ``landed`` rows
+    with current attributes. Only the months where a row goes or comes are written again."""
+    def part(fact: DataFrame, how: str, nulls: bool) -> DataFrame:
+        found = fact.where(F.col("order_id").isNotNull()).join(keys.known_ids(dropped), "order_id", how)
+        rows = found.select(*schemas.SALES_FACT_COLUMNS)
+        return rows.unionAll(fact.where(F.col("order_id").isNull())) if nulls else rows
+    month = month_text("order_date").alias("month")
+    touched = {r.month or "__HIVE_DEFAULT_PARTITION__"  # one row per calendar month
+               for r in part(change.read(W.SALES_FACT), "left_semi", drop_nulls).select(month).unionAll(landed.select(month)).distinct().collect()}
+    stored = change.folders(W.SALES_FACT)
+    keep = [f for f in stored if f"/{FACT_PART}=" in f and f.rpartition("=")[2] not in touched]
+    rest = part(change.read(W.SALES_FACT, folders=[f for f in stored if f not in keep]), "left_anti", not drop_nulls)
+    fresh = fact_ops.join_attributes(landed, *_dimensions(change))
+    change.replace(_by_month(rest.unionByName(fresh)), W.SALES_FACT, FACT_PART, keep)
+
+
+def upsert_sales_fact(spark: SparkSession, warehouse: Warehouse, landed: DataFrame | None = None) -> DataFrame:
+    """Restate the stored fact by order id from landing rows, all of them unless some are given; return the
+    new fact. Rows without an id and stored rows of other ids stay as they are."""
+    with warehouse.change(spark) as change:
+        landed = (change.read(W.LANDING) if landed is None else landed).where(F.col("order_id").isNotNull())
+        _restate(change, landed, False, landed)
+    return warehouse.read(spark, W.SALES_FACT)
 
-    The restated fact reads the stored one, so it is written to a new location first and then
-    copied over the stored fact.
+
+def withdraw_loads(spark: SparkSession, warehouse: Warehouse, since: datetime) -> DataFrame:
+    """Take back all rows loaded at or after ``since``, so that corrected files can be loaded; return the new fact.
+
+    Their files leave the ledger. Fact rows that share an order id with a withdrawn row are built again from
+    the landing rows that remain; rows without an id cannot be traced to a load, so they count as one id.
+    The marts are rebuilt. Nothing changes when nothing was loaded since then.
     """
-    customers, products = _dimensions(spark, warehouse)
-    restated = fact_ops.restated_fact(warehouse.read(spark, W.SALES_FACT),
-                                      warehouse.read(spark, W.LANDING), customers, products)
-    warehouse.replace(restated, W.SALES_FACT, staged=True)
+    with warehouse.change(spark) as change:
+        landing = change.read(W.LANDING)
+        late = F.col("created_at") >= F.lit(since).cast("timestamp")
+        withdrawn, remaining = landing.where(late), landing.where(~late)
+        found = withdrawn.agg(F.count("*").alias("n"), F.count_if(F.col("order_id").isNull()).alias("nulls")).first()
+        if found.n:
+            files = withdrawn.select(F.col("source_file").alias("file_name"))
+            again = remaining.where(F.col("order_id").isNotNull()).join(keys.known_ids(withdrawn), "order_id", "left_semi")
+            if found.nulls:
+                again = again.unionByName(remaining.where(F.col("order_id").isNull()))
+            _restate(change, withdrawn, found.nulls > 0, again)
+            change.replace(change.read(W.LEDGER).join(files, "file_name", "left_anti"), W.LEDGER)
+            change.replace(remaining, W.LANDING)
+    publish_marts(spark, warehouse, WARN)
     return warehouse.read(spark, W.SALES_FACT)
 
 
@@ -111,21 +160,26 @@ def gate(report: DataFrame, on_failure: str = RAISE) -> list:
 
 def publish_marts(spark: SparkSession, warehouse: Warehouse, on_failure: str = RAISE,
                   tables: dict | None = None) -> DataFrame:
-    """Run the quality report, then rebuild and publish the six marts from the fact.
+    """Run the quality report, then publish the six marts of the fact, all at once.
+
+    Fact rows appended since the last time are added to the marts' totals; once stored rows were replaced,
+    the totals are built anew.
 
     ``tables`` may hand over any of the customers, products, landing and fact tables as
     DataFrames; the others are read from the warehouse. Returns one row per mart: its name, stored
     row count and the number of failed tests waived.
     """
-    t = _inputs(spark, warehouse, tables)
-    failed = gate(run_quality_report(spark, warehouse, t), on_failure)
-    combined, built = marts.published_marts(t[W.SALES_FACT])
-    combined.cache()  # one fact scan feeds all six marts
-    try:
-        for name in marts.PUBLISHED_MARTS:
-            warehouse.replace_mart(built[name], name)
-    finally:
-        combined.unpersist()
+    failed = gate(run_quality_report(spark, warehouse, tables), on_failure)
+    given = (tables or {}).get(W.SALES_FACT)
+    with warehouse.change(spark) as change:
+        rows, adds = (given, False) if given is not None else change.unseen(W.SALES_FACT, MART_TOTALS)
+        if rows is not None:
+            totals = marts.mart_totals(rows)
+            if adds:
+                totals = marts.added_totals(totals, change.read(MART_TOTALS))
+            change.replace(totals, MART_TOTALS, sums_up=W.SALES_FACT if given is None else None)
+            for name, mart in marts.published_marts(change.read(MART_TOTALS)).items():
+                change.replace(mart, f"marts/{name}")
     counts = None
     for name in marts.PUBLISHED_MARTS:
         c = warehouse.read_mart(spark, name).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -164,14 +218,16 @@ def rebuild_warehouse(spark: SparkSession, customer_rows: DataFrame, product_row
     Of lines with the same id those of the first file stay, as if all files had been loaded in order of
     their names. The declared tests are reported before the marts are replaced.
     """
-    snapshot_customers(spark, customer_rows, warehouse)
-    snapshot_products(spark, product_rows, warehouse)
-    lines = materialize(read_order_files(spark, folder), "all-lines")
-    loaded_at = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-    warehouse.replace(staging.conform_orders(keys.first_file_wins(lines)).withColumn("created_at", loaded_at)
-                      .select(*schemas.LANDING_COLUMNS), W.LANDING)
-    warehouse.replace(list_order_files(spark, folder).select("file_name"), W.LEDGER)
-    warehouse.replace(fact_ops.build_fact(warehouse.read(spark, W.LANDING), *_dimensions(spark, warehouse)),
-                      W.SALES_FACT)
+    files = list_order_files(spark, folder).collect()
+    stamp = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    with warehouse.change(spark) as change:
+        change.replace(_customers(customer_rows), W.CUSTOMERS)
+        change.replace(_products(product_rows), W.PRODUCTS)
+        # The files that are read are those that the ledger will name, whatever arrives meanwhile.
+        lines = read_order_files(spark, [f.path for f in files]) if files else spark.createDataFrame([], schemas.ORDER_LINES)
+        change.replace(staging.conform_orders(keys.first_file_wins(lines)).withColumn("created_at", stamp)
+                       .select(*schemas.LANDING_COLUMNS), W.LANDING)
+        change.replace(spark.createDataFrame([(f.file_name,) for f in files], schemas.LEDGER), W.LEDGER)
+        change.replace(_by_month(fact_ops.build_fact(change.read(W.LANDING), *_dimensions(change))), W.SALES_FACT, FACT_PART)
     publish_marts(spark, warehouse, on_failure)
     return warehouse.read(spark, W.SALES_FACT)

@@ -5,6 +5,9 @@ They work on any file system Spark can write to (local, HDFS, object stores).
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,38 +15,45 @@ def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+    return fs, fs.makeQualified(hpath)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
 def has_parquet_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder Spark has written Parquet into."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    jvm = spark.sparkContext._jvm
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"))) or any(
-        st.getPath().getName().endswith(".parquet") or st.isDirectory()
-        for st in fs.listStatus(hpath))
+    """True when ``path`` is a folder that holds Parquet files, or that Spark wrote without any row."""
+    return any(n == "_SUCCESS" or n.endswith(".parquet") for n in list_names(spark, path))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run (staging copies only)."""
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def count_files(spark: SparkSession, path: str, glob: str = "*") -> int:
-    """An upper bound on the files a reader takes from ``path``: 1 for a file, else the folder's
-    entries matching ``glob``, counted by one metadata call on the driver."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.getFileStatus(hpath).isDirectory():
-        return 1
-    jvm = spark.sparkContext._jvm
-    matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, glob))
-    return len(matches) if matches is not None else 0
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file, which appears with its whole text at once; False if it exists already."""
+    fs, target = _fs_and_path(spark, path)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    written = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    stream = fs.create(written, False)
+    stream.write(text.encode())
+    stream.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(
+            written, target, spark.sparkContext._gateway.new_array(rename, 0))
+        return True
+    except Py4JJavaError as error:
+        fs.delete(written, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
