@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark import schemas
-from salespark.operators import fact as fact_ops, marts, quality, router
+from salespark.operators import fact as fact_ops, marts, quality, router, spend
 from salespark.plans import refresh
 from salespark.session import materialize, scratch_dir, shared_dir
 from salespark.sources import tables as T
@@ -113,6 +113,24 @@ def learn_question_router(spark: SparkSession, folder: str, model_path: str | No
     return router.route(model, questions.where(F.col("chosen_tool").isNull() | held_out))
 
 
+def predict_customer_spend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Learn what customers spend in the 180 days after a date, and measure it on the latest such days.
+
+    Under ``target`` (a new folder unless given) the job stores the trained ``model`` and the ``forecast``
+    of each customer for the 180 days after the latest sale. Returns each customer's predicted and actual
+    spend after the date that lies 180 days before the latest sale.
+    """
+    target = target or scratch_dir(spark, "customer-spend")
+    sales = spend.dated_sales(T.read_table(spark, folder, T.SALES_FACT))
+    latest = sales.agg(F.max("order_date")).first()[0]
+    history = materialize(spend.customer_history(sales, F.date_sub(F.lit(latest), spend.HORIZON)), "customer-history")
+    model = spend.fit_spend(history.where(F.col("customer_id") % spend.HELD_OUT_MODULUS != 0))
+    model.write().save(f"{target}/model")
+    forecast = spend.predict_spend(model, spend.customer_history(sales, F.lit(latest)))
+    forecast.select("customer_id", "predicted_spend").write.parquet(f"{target}/forecast")
+    return spend.predict_spend(model, history)
+
+
 # Reference SQL (DuckDB): the stored dimensions equal the exports exactly.
 CUSTOMER_SNAPSHOT_SQL = "SELECT customer_id, name, segment, country FROM customer_rows"
 PRODUCT_SNAPSHOT_SQL = "SELECT product_id, product_name, category, price FROM product_rows"
