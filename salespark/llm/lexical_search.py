@@ -91,10 +91,8 @@ class Shard:
         start, end = start[held][None], end[held][None]
         best = self.maxima(start, end)
         bound = self.impact[best] @ weights
-        least, place = query.least or (0, -1), self.n
-        if query.least:
-            place = np.searchsorted(self.ids, least[1], "right")
-        floor = (least[0], place)
+        # The score to reach, and the place up to which a document may do so with the same score.
+        floor = (query.least[0], np.searchsorted(self.ids, query.least[1], "right")) if query.least else (0, self.n)
         score, docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for step in itertools.count():
             open_ = (bound > floor[0]) | ((bound == floor[0]) & (bound > 0) & (low < floor[1]))
@@ -120,7 +118,8 @@ class Shard:
             new_best = self.maxima(new_start, new_end)
             start, end, best = (np.concatenate(x) for x in ((start[rest], new_start), (end[rest], new_end), (best[rest], new_best)))
             bound = np.append(bound[rest], self.impact[new_best] @ weights)
-        return [(int(s), int(self.ids[d])) for s, d in zip(score, docs) if s > 0]
+        found = [(int(s), int(self.ids[d])) for s, d in zip(score, docs) if s > 0]
+        return [f for f in found if query.least is None or (f[0], -f[1]) >= (query.least[0], -query.least[1])]
 
 
 def _shards(batches, n_docs: int, n_words: int):
