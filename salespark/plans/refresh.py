@@ -65,12 +65,17 @@ def refresh_sales_fact(spark: SparkSession, warehouse: Warehouse,
                        mode: str = fact_ops.NEW_KEYS) -> DataFrame:
     """Append new landing rows to the stored fact with current attributes; return them.
 
-    Stored rows are never revisited.
+    Stored rows are never revisited. By new keys, landing rows that an earlier refresh has dealt with are not
+    read again, unless the landing table or the fact was replaced since.
     """
     with warehouse.change(spark) as change:
-        rows = fact_ops.refresh_rows(change.read(W.LANDING), change.read(W.SALES_FACT), *_dimensions(change), mode)
+        landing, by_keys = change.read(W.LANDING), mode == fact_ops.NEW_KEYS
+        if by_keys:
+            unseen, _ = change.unseen(W.LANDING, W.SALES_FACT)
+            landing = landing.where(F.lit(False)) if unseen is None else unseen
+        rows = fact_ops.refresh_rows(landing, change.read(W.SALES_FACT), *_dimensions(change), mode)
         written = change.write(_by_month(rows), W.SALES_FACT, FACT_PART)
-        change.add(written, W.SALES_FACT)
+        change.add(written, W.SALES_FACT, W.LANDING if by_keys else None)
         return change.read(W.SALES_FACT, folders=written)
 
 

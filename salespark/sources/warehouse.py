@@ -139,10 +139,15 @@ class Change:
         df.write.partitionBy(part).parquet(self.warehouse.path(folder))
         return [f"{folder}/{n}" for n in list_names(self.spark, self.warehouse.path(folder)) if n.startswith(f"{part}=")]
 
-    def add(self, folders: list[str], table: str) -> None:
-        """Make written folders part of a table."""
+    def _reach(self, source: str | None) -> dict:
+        entry = self._entry(source) if source else None
+        return {source: [entry["generation"], len(entry["folders"])]} if source else {}
+
+    def add(self, folders: list[str], table: str, sums_up: str | None = None) -> None:
+        """Make written folders part of a table. ``sums_up`` is as in :meth:`replace`."""
         entry = self._entry(table)
-        self.after[table] = {**entry, "folders": [*entry["folders"], *folders]}
+        self.after[table] = {**entry, "folders": [*entry["folders"], *folders],
+                             "follows": {**entry.get("follows", {}), **self._reach(sums_up)}}
 
     def append(self, df: DataFrame, table: str, part: str | None = None) -> None:
         self.add(self.write(df, table, part), table)
@@ -150,12 +155,9 @@ class Change:
     def replace(self, df: DataFrame, table: str, part: str | None = None, keep: list[str] = (),
                 sums_up: str | None = None) -> None:
         """Replace a table's rows, but for those in the folders to ``keep``. ``sums_up`` names a table all of
-        whose current rows went into the new ones (see :meth:`unseen`)."""
-        follows = {}
-        if sums_up:
-            source = self._entry(sums_up)
-            follows = {sums_up: [source["generation"], len(source["folders"])]}
-        self.after[table] = {"generation": uuid.uuid4().hex, "folders": [*keep, *self.write(df, table, part)], "follows": follows}
+        whose current rows are dealt with in the new ones (see :meth:`unseen`)."""
+        self.after[table] = {"generation": uuid.uuid4().hex, "folders": [*keep, *self.write(df, table, part)],
+                             "follows": self._reach(sums_up)}
 
     def unseen(self, source: str, table: str) -> tuple[DataFrame | None, bool]:
         """The rows of ``source`` that ``table`` does not sum up yet, or None when there are none, and whether

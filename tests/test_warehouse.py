@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salespark import schemas
-from salespark.operators import marts, quality
+from salespark.operators import fact as fact_ops, marts, quality
 from salespark.plans import ingest, refresh
 from salespark.session import scratch_dir
 from salespark.sources import warehouse as W
@@ -149,6 +149,33 @@ def test_marts_add_new_fact_rows_and_survive_a_failed_publication(spark, folder,
     assert published() == rebuilt() != before
 
 
+def test_a_refresh_reads_only_rows_that_landed_since_the_last_one(spark, folder, warehouse, monkeypatch):
+    _dimensions(spark, warehouse)
+    offered, refresh_rows = [], fact_ops.refresh_rows
+    monkeypatch.setattr(fact_ops, "refresh_rows", lambda rows, *a: offered.append(rows.count()) or refresh_rows(rows, *a))
+    added = []
+    for names in (["a.csv"], ["b.csv"], []):
+        _fill(folder, names)
+        ingest.ingest_folder(spark, folder, warehouse)
+        added.append(refresh.refresh_sales_fact(spark, warehouse).count())
+    assert (offered, added) == ([3, 2, 0], [3, 2, 0])
+    # Once the fact was restated, all landing rows are compared again, and none is added twice.
+    refresh.upsert_sales_fact(spark, warehouse)
+    assert refresh.refresh_sales_fact(spark, warehouse).count() == 0 and offered[-1] == 5
+    assert _rows(warehouse.read(spark, W.SALES_FACT), "order_id") == sorted([("1",), ("2",), ("3",), ("3",), (None,)], key=repr)
+
+
+def test_few_new_rows_do_not_make_the_fact_shuffle(spark, warehouse):
+    line = (1, 1, 1.0, 1, Decimal("1.00"), dt.date(2024, 1, 1), dt.datetime(2024, 1, 1), "a.csv")
+    warehouse.append(spark.createDataFrame([("1", *line), ("x", *line)], schemas.LANDING), W.LANDING)
+    fact = spark.range(1000).selectExpr("CAST(id AS STRING) AS order_id")
+    warehouse.append(fact, W.SALES_FACT)
+    new = fact_ops.refresh_candidates(warehouse.read(spark, W.LANDING), warehouse.read(spark, W.SALES_FACT))
+    assert _rows(new, "order_id") == [("x",)]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan
+
+
 def test_a_restated_order_leaves_its_old_month_and_other_months_stay_as_stored(spark, folder, warehouse):
     _dimensions(spark, warehouse)
     write_text(folder, "a.csv", HEADER + "1,1,1,1,10,2024-01-01\n2,1,1,2,20,2024-02-01\n3,1,1,2,30,2024-03-01\n,1,1,1,4,\n")
