@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salespark import schemas
 from salespark.functions.ranking import with_sequence
-from salespark.operators.keys import first_file_wins, known_ids, new_keys_only
+from salespark.operators.keys import known_ids
 from salespark.operators.staging import conform_orders
 
 NOTHING_INSERTED = "already_loaded_or_duplicate_data"

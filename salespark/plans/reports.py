@@ -2,7 +2,7 @@
 
 ``folder`` holds the Parquet exports: ``customer_rows``, ``product_rows``, ``order_files`` (order
 CSV lines with their file name), ``landed_orders``, ``file_ledger``, ``sales_fact`` and
-``questions``. Each function returns a lazy DataFrame; nothing is collected.
+``questions``. Each function returns a lazy DataFrame, but for the two advisories that log a count first.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salespark import schemas
 from salespark.operators import (audit, fact as fact_ops, history, keys, marts, metrics, quality, questions,
                                  staging)
+from salespark.session import materialize
 from salespark.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -194,7 +194,7 @@ def null_key_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated landing ids; their number is logged as a warning and never fails the run."""
-    result = quality.duplicate_keys(_t(spark, folder, T.LANDED_ORDERS)).cache()
+    result = materialize(quality.duplicate_keys(_t(spark, folder, T.LANDED_ORDERS)), "duplicate-keys")
     quality.log_advisory("order ids landed more than once", result.count())
     return result
 

@@ -118,13 +118,17 @@ def predict_customer_spend(spark: SparkSession, folder: str, target: str | None
 
     Under ``target`` (a new folder unless given) the job stores the trained ``model`` and the ``forecast``
     of each customer for the 180 days after the latest sale. Returns each customer's predicted and actual
-    spend after the date that lies 180 days before the latest sale.
+    spend after the date that lies 180 days before the latest sale. Raises ValueError when no sale is old enough
+    to learn from.
     """
     target = target or scratch_dir(spark, "customer-spend")
     sales = spend.dated_sales(T.read_table(spark, folder, T.SALES_FACT))
     latest = sales.agg(F.max("order_date")).first()[0]
     history = materialize(spend.customer_history(sales, F.date_sub(F.lit(latest), spend.HORIZON)), "customer-history")
-    model = spend.fit_spend(history.where(F.col("customer_id") % spend.HELD_OUT_MODULUS != 0))
+    known = history.where(F.col("customer_id") % spend.HELD_OUT_MODULUS != 0)
+    if known.isEmpty():
+        raise ValueError(f"no customer bought anything more than {spend.HORIZON} days before the latest sale")
+    model = spend.fit_spend(known)
     model.write().save(f"{target}/model")
     forecast = spend.predict_spend(model, spend.customer_history(sales, F.lit(latest)))
     forecast.select("customer_id", "predicted_spend").write.parquet(f"{target}/forecast")

@@ -1,10 +1,12 @@
 """The spend forecast on customers it was not trained on."""
 
+import datetime as dt
 import math
 
 import duckdb
 import pytest
 
+from salespark import schemas
 from salespark.plans import table_jobs
 from salespark.session import scratch_dir
 
@@ -27,6 +29,13 @@ def test_forecast_beats_the_mean_on_held_out_customers(spark, data_dir, folder):
     held = [r for r in rows if r.customer_id % 5 == 0]
     error = sum((log(r.predicted_spend) - log(r.actual_spend)) ** 2 for r in held)
     constant = sum((mean - log(r.actual_spend)) ** 2 for r in held)
-    print(folder, error / constant)
     assert all(r.predicted_spend >= 0 for r in rows) and error <= 0.95 * constant
     assert spark.read.parquet(f"{target}/forecast").count() >= len(rows)
+
+
+def test_too_few_sales_stop_the_job(spark):
+    folder = scratch_dir(spark, "test-exports")
+    for rows in ([], [("1", dt.date(2024, 1, 1), 1, 1, 1, None, None, None, None, None)]):
+        spark.createDataFrame(rows, schemas.SALES_FACT).write.mode("overwrite").parquet(f"{folder}/sales_fact.parquet")
+        with pytest.raises(ValueError, match="no customer bought"):
+            table_jobs.predict_customer_spend(spark, folder)
