@@ -4,14 +4,14 @@ gating and mart publication."""
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark import schemas
 from salespark.functions import month_text
-from salespark.operators import fact as fact_ops, keys, marts, quality, staging
+from salespark.operators import customers as customer_ops, fact as fact_ops, keys, marts, quality, staging
 from salespark.plans.ingest import ingest_folder
 from salespark.sources import warehouse as W
 from salespark.sources.order_csv import list_order_files, read_order_files
@@ -45,6 +45,25 @@ def snapshot_customers(spark: SparkSession, customer_rows: DataFrame, warehouse:
     return warehouse.read(spark, W.CUSTOMERS)
 
 
+def track_customer_history(spark: SparkSession, customer_rows: DataFrame, exported_on: date,
+                           warehouse: Warehouse) -> DataFrame:
+    """Bring the stored history of customer attributes up to an export; return the whole history.
+
+    Loading an export again changes nothing. One that is older than the history raises ValueError. Versions
+    that have ended keep their files; only open ones are written again.
+    """
+    with warehouse.change(spark) as change:
+        folders = change.folders(W.CUSTOMER_HISTORY)
+        ended = [f for f in folders if f.endswith("/ended=true")]
+        latest = change.read(W.CUSTOMER_HISTORY).agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+        if latest and exported_on < latest:
+            raise ValueError(f"the history already reaches {latest}, beyond an export of {exported_on}")
+        versions = customer_ops.next_versions(
+            change.read(W.CUSTOMER_HISTORY, folders=[f for f in folders if f not in ended]), customer_rows, exported_on)
+        change.replace(versions.withColumn("ended", F.col("valid_to").isNotNull()), W.CUSTOMER_HISTORY, "ended", keep=ended)
+    return warehouse.read(spark, W.CUSTOMER_HISTORY)
+
+
 def snapshot_products(spark: SparkSession, product_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the product dimension whole with the latest catalogue; return the stored table."""
     warehouse.replace(_products(product_rows), W.PRODUCTS)

@@ -2,7 +2,8 @@
 
 ``folder`` holds the Parquet exports: ``customer_rows``, ``product_rows``, ``order_files`` (order
 CSV lines with their file name), ``landed_orders``, ``file_ledger``, ``sales_fact`` and
-``questions``. Each function returns a lazy DataFrame, but for the two advisories that log a count first.
+``questions``. Each function returns a DataFrame; most are lazy, some store intermediate
+tables or log a count first.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from salespark import schemas
-from salespark.operators import (audit, fact as fact_ops, history, keys, marts, metrics, quality, questions,
-                                 staging)
+from salespark.operators import (audit, customers, fact as fact_ops, history, keys, loads, marts, metrics, products,
+                                 quality, questions, staging)
 from salespark.session import materialize
 from salespark.sources import tables as T
 
@@ -271,6 +272,29 @@ def conflicting_customer_listings(spark: SparkSession, folder: str) -> DataFrame
     return audit.conflicting_customer_listings(_t(spark, folder, T.CUSTOMER_ROWS))
 
 
+def load_health(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_health(_t(spark, folder, T.LANDED_ORDERS), _t(spark, folder, T.CUSTOMER_ROWS),
+                             _t(spark, folder, T.PRODUCT_ROWS))
+
+
+def underpriced_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.underpriced_orders(_t(spark, folder, T.LANDED_ORDERS), _t(spark, folder, T.PRODUCT_ROWS))
+
+
+# -- customers and products -----------------------------------------------------------------------
+
+def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.score_customers(_fact(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return products.products_bought_together(_fact(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return products.revenue_change_drivers(_fact(spark, folder))
+
+
 # -- questions ------------------------------------------------------------------------------------
 
 def tag_questions(spark: SparkSession, folder: str) -> DataFrame:

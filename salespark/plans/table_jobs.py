@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespark import schemas
-from salespark.operators import fact as fact_ops, marts, quality, router, spend
+from salespark.operators import demand, fact as fact_ops, marts, quality, router, spend
 from salespark.plans import refresh
 from salespark.session import materialize, scratch_dir, shared_dir
 from salespark.sources import tables as T
@@ -135,6 +135,28 @@ def predict_customer_spend(spark: SparkSession, folder: str, target: str | None
     return spend.predict_spend(model, history)
 
 
+def forecast_product_demand(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Learn how many units products sell in the 90 days after a date, and measure it on the latest such days.
+
+    Under ``target`` (a new folder unless given) the job stores the trained ``model`` and the ``forecast`` of
+    each product for the 90 days after the latest sale. Returns each product's forecast and actual units after
+    the date that lies 90 days before the latest sale, of which the model knows nothing later. Raises ValueError
+    when no sale is old enough to learn from.
+    """
+    target = target or scratch_dir(spark, "product-demand")
+    units = materialize(demand.dated_units(T.read_table(spark, folder, T.SALES_FACT)), "daily-units")
+    latest = F.lit(units.agg(F.max("order_date")).first()[0]).cast("date")
+    cut = F.date_sub(latest, demand.HORIZON)
+    known = materialize(demand.lessons(units, cut), "demand-lessons")
+    if known.isEmpty():
+        raise ValueError(f"no product sold anything more than {2 * demand.HORIZON} days before the latest sale")
+    model = demand.fit_demand(known)
+    model.write().save(f"{target}/model")
+    forecast = demand.forecast_demand(model, demand.product_history(units, latest))
+    forecast.select("product_id", "forecast_units").write.parquet(f"{target}/forecast")
+    return demand.forecast_demand(model, demand.product_history(units, cut))
+
+
 # Reference SQL (DuckDB): the stored dimensions equal the exports exactly.
 CUSTOMER_SNAPSHOT_SQL = "SELECT customer_id, name, segment, country FROM customer_rows"
 PRODUCT_SNAPSHOT_SQL = "SELECT product_id, product_name, category, price FROM product_rows"

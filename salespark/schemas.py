@@ -25,6 +25,13 @@ CUSTOMERS = StructType([
     StructField("country", StringType()),
 ])
 
+#: Versions of customer attributes, each with the dates of the exports that opened and ended it.
+CUSTOMER_HISTORY = StructType([
+    *CUSTOMERS.fields,
+    StructField("valid_from", DateType()),
+    StructField("valid_to", DateType()),
+])
+
 PRODUCTS = StructType([
     StructField("product_id", LongType()),
     StructField("product_name", StringType()),

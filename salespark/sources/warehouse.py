@@ -25,6 +25,7 @@ from salespark import schemas
 from salespark.sources.storage import create_file, has_parquet_data, list_names, read_file
 
 CUSTOMERS = "customers"
+CUSTOMER_HISTORY = "customer_history"
 PRODUCTS = "products"
 LANDING = "landing"
 LEDGER = "ledger"
@@ -35,6 +36,7 @@ QUARANTINE = "quarantine"
 #: Declared schema per stored table; marts and reports keep the schema they are written with.
 TABLE_SCHEMAS: dict[str, StructType] = {
     CUSTOMERS: schemas.CUSTOMERS,
+    CUSTOMER_HISTORY: schemas.CUSTOMER_HISTORY,
     PRODUCTS: schemas.PRODUCTS,
     LANDING: schemas.LANDING,
     LEDGER: schemas.LEDGER,
