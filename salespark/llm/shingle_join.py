@@ -4,7 +4,9 @@ Each document is the set of its distinct shingles. Hashing the shingles into gro
 group makes it a point; the sum over the groups of the smaller count bounds the overlap of two sets,
 and the same sum with the largest counts below a node of an R-tree bounds it for all its points. So
 that the tree can be spread over tasks, only documents that share one of their rarest shingles are
-indexed together: two similar sets always do. Pairs that pass the bound are verified on the sets.
+indexed together: two similar sets always do. A point also notes which of many finer groups hold an odd
+number of shingles. Two sets differ in at least as many shingles as in such groups, which rules out most
+pairs that are only somewhat alike. Pairs that pass both bounds are verified on the sets.
 
 Documents with the same set are one point. Of a group of near copies not all pairs are needed: links
 along neighbours are verified first, and only points that these leave in different components are
@@ -25,8 +27,9 @@ from salespark.llm.corpus import by_steps, table, text_rows
 from salespark.llm.span_hash import SPACE, Spans
 from salespark.session import materialize
 
-#: Coordinates of a point, children of a tree node, and counters that tell rare shingles from common.
-GROUPS, FANOUT, COUNTERS = 128, 16, 1 << 20
+#: Coordinates of a point, finer groups of which it notes the odd ones, children of a tree node, and counters
+#: that tell rare shingles from common.
+GROUPS, FINE_GROUPS, FANOUT, COUNTERS = 128, 1024, 16, 1 << 20
 _FACTORS = np.random.default_rng(4).integers(1, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -69,14 +72,29 @@ def _mapped(texts: DataFrame, row, schema: str, words: int) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def _packed(point: np.ndarray) -> bytes:
+def point_of(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in each group, and one bit for each finer group: whether its number of shingles is odd."""
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
+    fine = np.bincount((shingles >> np.uint64(12)).astype(np.int64) % FINE_GROUPS, minlength=FINE_GROUPS)
+    return counts, np.packbits(fine & 1 == 1)
+
+
+def _packed(counts: np.ndarray, odd: np.ndarray) -> bytes:
     """The counts with all their lowest bytes first: the others are mostly zero and compress well."""
-    return point.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() + odd.tobytes()
+
+
+def _unpacked(points: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"".join(points.to_pylist()), np.uint8).reshape(-1, 4 * GROUPS + FINE_GROUPS // 8)
+    planes = data[:, :4 * GROUPS].reshape(-1, 4, GROUPS)
+    return (np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64),
+            np.ascontiguousarray(data[:, 4 * GROUPS:]).view(np.uint64))
 
 
-def _unpacked(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    planes = np.frombuffer(b"".join(points.to_pylist()), np.uint8).reshape(-1, 4, GROUPS)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+def most_shared(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Upper bound of the overlap of sets, from their points and the sum of their sizes."""
+    apart = np.bitwise_count(x[1] ^ y[1]).sum(-1, dtype=np.int64)
+    return np.minimum(np.minimum(x[0], y[0]).sum(-1), (sizes - apart) // 2)
 
 
 def _described(texts: DataFrame, words: int) -> DataFrame:
@@ -85,13 +103,12 @@ def _described(texts: DataFrame, words: int) -> DataFrame:
     def run(batches):
         for batch in by_steps(batches):
             sets = [shingle_set(t, words) for t in batch.column("text").to_pylist()]
-            points = [np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets]
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             place = (shingles[counts > 2] % np.uint64(COUNTERS)).astype(np.int64)
             often = np.stack([place, counts[counts > 2]]).tobytes()
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array([_set_id(s) for s in sets]), pa.array([len(s) for s in sets]),
-                 pa.array([_packed(p) for p in points]),
+                 pa.array([_packed(*point_of(s)) for s in sets]),
                  pa.array([often] + [None] * (len(sets) - 1), pa.binary())],
                 ["doc_id", "set_id", "size", "point", "often"])
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -113,7 +130,7 @@ def _common(described: DataFrame) -> np.ndarray:
     return counters
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int,
+def tree_pairs(points: np.ndarray, odd: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int,
                best: int | None = None) -> np.ndarray:
     """Pairs of rows of different ``parts`` whose overlap may reach ``percent`` of their union; with
     ``best``, only so many for each row, those with the highest bound.
@@ -121,7 +138,7 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent
     The rows are packed into an R-tree by size; a node keeps its largest counts and its smallest size.
     """
     order = np.lexsort((points.argmax(1), sizes))
-    points, sizes, parts = points[order].astype(np.int64), sizes[order].astype(np.int64), parts[order]
+    points, odd, sizes, parts = points[order].astype(np.int64), odd[order], sizes[order].astype(np.int64), parts[order]
     levels = [(points, sizes)]
     while len(levels[-1][0]) > FANOUT:
         starts = np.arange(0, len(levels[-1][0]), FANOUT)
@@ -137,8 +154,11 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 nodes = nodes[nodes < len(levels[depth - 1][0])]
         nodes = nodes[(parts[nodes] != parts[i]) & ((nodes > i) | (best is not None))]
+        both = sizes[nodes] + sizes[i]
+        bound = most_shared((points[nodes], odd[nodes]), (points[i], odd[i]), both)
+        near = (100 + percent) * bound >= percent * both
+        nodes, bound = nodes[near], (bound / both)[near]
         if best is not None and len(nodes) > best:
-            bound = np.minimum(points[nodes], points[i]).sum(1) / (sizes[nodes] + sizes[i])
             nodes = nodes[np.argsort(-bound, kind="stable")[:best]]
         found.append(np.stack([np.full(len(nodes), i), nodes], 1))
     return order[np.concatenate(found)]
@@ -156,8 +176,9 @@ def _within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFram
     """The pairs (a, b) whose points allow an overlap of ``percent`` of the union."""
     def compare(batches):
         for batch in batches:
-            x, y = (_unpacked(batch.column(c)).astype(np.int64) for c in ("x", "y"))
-            near = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
+            x, y = (_unpacked(batch.column(c)) for c in ("x", "y"))
+            both = x[0].sum(1) + y[0].sum(1)
+            near = (100 + percent) * most_shared(x, y, both) >= percent * both
             yield batch.select(["a", "b"]).filter(pa.array(near))
     return (pairs.join(points.select(F.col("set_id").alias("a"), F.col("point").alias("x")), "a")
             .join(points.select(F.col("set_id").alias("b"), F.col("point").alias("y")), "b")
@@ -265,10 +286,10 @@ def _search(shared: DataFrame, parts: DataFrame, points: DataFrame, percent: int
             cuts = np.append(np.flatnonzero(np.append(True, token[1:] != token[:-1])), len(token))
             held = rows.slice(cuts[-2]).to_batches()[0] if batch is not None else None
             ids, size, part = (rows[c].to_numpy() for c in ("set_id", "size", "part"))
-            points = _unpacked(rows["point"])
+            points, odd = _unpacked(rows["point"])
             found = [np.zeros((0, 2), np.int64)]
             for a, b in zip(cuts[:-1], cuts[1:] if batch is None else cuts[1:-1]):
-                found.append(ids[a:b][tree_pairs(points[a:b], size[a:b], part[a:b], percent, best)].reshape(-1, 2))
+                found.append(ids[a:b][tree_pairs(points[a:b], odd[a:b], size[a:b], part[a:b], percent, best)].reshape(-1, 2))
             pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
     return materialize(rows.mapInArrow(run, "a long, b long").distinct(), "candidates")

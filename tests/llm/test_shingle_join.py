@@ -57,12 +57,27 @@ def test_tree_finds_what_the_bound_allows():
     points = rng.integers(0, 9, (300, shingle_join.GROUPS))
     points[150:] = np.maximum(points[:150] - (rng.random((150, shingle_join.GROUPS)) < .1), 0)
     sizes, parts = points.sum(1), np.arange(300) % 7
-    got = {tuple(sorted(p)) for p in shingle_join.tree_pairs(points, sizes, parts, 85).tolist()}
+    alike = np.zeros((300, shingle_join.FINE_GROUPS // 64), np.uint64)
+    got = {tuple(sorted(p)) for p in shingle_join.tree_pairs(points, alike, sizes, parts, 85).tolist()}
     want = {(i, j) for i in range(300) for j in range(i + 1, 300) if parts[i] != parts[j]
             and 185 * np.minimum(points[i], points[j]).sum() >= 85 * (sizes[i] + sizes[j])}
     assert got == want and want
 
 
+def test_bound_is_never_below_the_overlap():
+    rng = np.random.default_rng(2)
+    for size in (1, 30, 400, 9000):
+        for changed in (0, 0.02, 0.2, 1):
+            a = rng.integers(0, 1 << 63, size, np.uint64)
+            b = np.concatenate([a[int(size * changed):], rng.integers(0, 1 << 63, rng.integers(0, size), np.uint64)])
+            x, y = (shingle_join.point_of(s) for s in (a, b))
+            bound = shingle_join.most_shared(x, y, np.int64(len(a) + len(b)))
+            assert len(np.intersect1d(a, b)) <= bound
+    a, new = rng.integers(0, 1 << 63, 400, np.uint64), rng.integers(0, 1 << 63, 80, np.uint64)
+    x, y = (shingle_join.point_of(s) for s in (a, np.append(a[80:], new)))
+    assert 320 <= shingle_join.most_shared(x, y, np.int64(800)) < 345
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert shingle_join.similar_documents(docs).count() == 0
