@@ -79,6 +79,22 @@ def point_of(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts, np.packbits(fine & 1 == 1)
 
 
+def sketch_of(shingles: np.ndarray) -> bytes:
+    """Like the finer groups of a point, but at least two of them for each shingle, so that the sketches of
+    long texts tell as much as those of short ones. It takes a thirtieth of the room of the set."""
+    groups = max(FINE_GROUPS, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount(((shingles >> np.uint64(12)) % np.uint64(groups)).astype(np.int64), minlength=groups) & 1
+    return np.packbits(odd == 1).tobytes()
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """Lower bound of the number of shingles that only one of two sets has, from their sketches."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
 def _packed(counts: np.ndarray, odd: np.ndarray) -> bytes:
     """The counts with all their lowest bytes first: the others are mostly zero and compress well."""
     return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() + odd.tobytes()
@@ -98,7 +114,7 @@ def most_shared(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarra
 
 
 def _described(texts: DataFrame, words: int) -> DataFrame:
-    """Set id, size and point of each text. The first row of each step also has ``often``: numbers of
+    """Set id, size, point and sketch of each text. The first row of each step also has ``often``: numbers of
     counters and what to add to them, for shingles that occur more than twice in that step."""
     def run(batches):
         for batch in by_steps(batches):
@@ -108,11 +124,11 @@ def _described(texts: DataFrame, words: int) -> DataFrame:
             often = np.stack([place, counts[counts > 2]]).tobytes()
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array([_set_id(s) for s in sets]), pa.array([len(s) for s in sets]),
-                 pa.array([_packed(*point_of(s)) for s in sets]),
+                 pa.array([_packed(*point_of(s)) for s in sets]), pa.array([sketch_of(s) for s in sets]),
                  pa.array([often] + [None] * (len(sets) - 1), pa.binary())],
-                ["doc_id", "set_id", "size", "point", "often"])
+                ["doc_id", "set_id", "size", "point", "sketch", "often"])
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, set_id long, size long, point binary, often binary")
+    return texts.mapInArrow(run, f"doc_id {kind}, set_id long, size long, point binary, sketch binary, often binary")
 
 
 def _common(described: DataFrame) -> np.ndarray:
@@ -173,16 +189,16 @@ def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose points allow an overlap of ``percent`` of the union."""
+    """The pairs (a, b) whose sketches allow an overlap of ``percent`` of the union."""
     def compare(batches):
         for batch in batches:
-            x, y = (_unpacked(batch.column(c)) for c in ("x", "y"))
-            both = x[0].sum(1) + y[0].sum(1)
-            near = (100 + percent) * most_shared(x, y, both) >= percent * both
+            both = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+            apart = [least_apart(x, y) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            near = (100 + percent) * ((both - np.array(apart, np.int64)) // 2) >= percent * both
             yield batch.select(["a", "b"]).filter(pa.array(near))
-    return (pairs.join(points.select(F.col("set_id").alias("a"), F.col("point").alias("x")), "a")
-            .join(points.select(F.col("set_id").alias("b"), F.col("point").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    return (pairs.join(points.select(F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("sketch").alias("x")), "a")
+            .join(points.select(F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("sketch").alias("y")), "b")
+            .select("a", "b", "n", "m", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
 def _sets_of(texts: DataFrame, points: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -213,10 +229,11 @@ def _sets_of(texts: DataFrame, points: DataFrame, wanted: DataFrame, words: int)
 
 
 class Verifier:
-    """Verifies pairs of set ids on their sets; reads each set from the texts, and tests each pair, once."""
+    """Verifies pairs of set ids, first on the sketches and then on the sets; reads each set from the texts,
+    and tests each pair on its sets, once. ``indexed`` has one sketch for each set id."""
 
-    def __init__(self, texts: DataFrame, points: DataFrame, words: int, percent: int):
-        self.texts, self.points, self.words, self.percent = texts, points, words, percent
+    def __init__(self, texts: DataFrame, points: DataFrame, indexed: DataFrame, words: int, percent: int):
+        self.texts, self.points, self.indexed, self.words, self.percent = texts, points, indexed, words, percent
         self.sets = self.tested = None
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -225,7 +242,7 @@ class Verifier:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if self.tested is not None:
             pairs = pairs.join(self.tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "new-pairs")
+        pairs = materialize(_within_bound(pairs, self.indexed, self.percent), "new-pairs")
         if self.tested is not None and not pairs.head(1):
             return pairs
         self.tested = pairs if self.tested is None else self.tested.unionAll(pairs)
@@ -272,7 +289,7 @@ def _search(shared: DataFrame, parts: DataFrame, points: DataFrame, percent: int
     placed = shared.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     open_tokens = materialize(placed.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y"))
                               .where("x != y").select("token"), "open-shingles")
-    rows = (placed.join(open_tokens, "token", "left_semi").join(points, "set_id")
+    rows = (placed.join(open_tokens, "token", "left_semi").join(points.select("set_id", "point"), "set_id")
             .select("token", "set_id", "size", "part", "point").repartition("token").sortWithinPartitions("token"))
 
     def run(batches):
@@ -330,9 +347,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     shared = materialize(shared.join(groups.groupBy("who", "n").agg(F.min("token").alias("token")).select("token"),
                                      "token", "left_semi"), "search-groups")
     one_point = materialize(points.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-                            .groupBy("set_id").agg(F.first("point").alias("point")), "indexed-points")
-    verifier = Verifier(texts, points, words, percent)
-    links = verifier.links(materialize(_within_bound(_neighbours(shared, percent), one_point, percent), "neighbours"))
+                            .groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("size", "point", "sketch"))),
+                            "indexed-points")
+    verifier = Verifier(texts, points, one_point, words, percent)
+    links = verifier.links(_neighbours(shared, percent))
     parts = components(links)
     # Each set is first linked to those that look nearest, which joins most of a group of near copies;
     # the last search takes every pair between the components that are left.

@@ -73,6 +73,8 @@ def test_bound_is_never_below_the_overlap():
             x, y = (shingle_join.point_of(s) for s in (a, b))
             bound = shingle_join.most_shared(x, y, np.int64(len(a) + len(b)))
             assert len(np.intersect1d(a, b)) <= bound
+            apart = shingle_join.least_apart(*map(shingle_join.sketch_of, (a, b)))
+            assert apart <= len(np.setxor1d(a, b)) and (size < 400 or changed > 0.2 or apart > 0.7 * len(np.setxor1d(a, b)))
     a, new = rng.integers(0, 1 << 63, 400, np.uint64), rng.integers(0, 1 << 63, 80, np.uint64)
     x, y = (shingle_join.point_of(s) for s in (a, np.append(a[80:], new)))
     assert 320 <= shingle_join.most_shared(x, y, np.int64(800)) < 345
