@@ -285,7 +285,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _search(shared: DataFrame, parts: DataFrame, points: DataFrame, percent: int, best: int | None) -> DataFrame:
-    """Candidate pairs (a, b) of different components, from an R-tree over the sets of each shingle."""
+    """Candidate pairs (a, b) of different components, from an R-tree over the sets of each shingle. With
+    ``best``, a row of its own names in ``unfinished`` each shingle whose sets may have further pairs."""
     placed = shared.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     open_tokens = materialize(placed.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y"))
                               .where("x != y").select("token"), "open-shingles")
@@ -304,12 +305,18 @@ def _search(shared: DataFrame, parts: DataFrame, points: DataFrame, percent: int
             held = rows.slice(cuts[-2]).to_batches()[0] if batch is not None else None
             ids, size, part = (rows[c].to_numpy() for c in ("set_id", "size", "part"))
             points, odd = _unpacked(rows["point"])
-            found = [np.zeros((0, 2), np.int64)]
+            found, unfinished = [np.zeros((0, 2), np.int64)], []
             for a, b in zip(cuts[:-1], cuts[1:] if batch is None else cuts[1:-1]):
-                found.append(ids[a:b][tree_pairs(points[a:b], odd[a:b], size[a:b], part[a:b], percent, best)].reshape(-1, 2))
+                pairs = tree_pairs(points[a:b], odd[a:b], size[a:b], part[a:b], percent, best)
+                found.append(ids[a:b][pairs].reshape(-1, 2))
+                if best is not None and len(pairs) and np.bincount(pairs[:, 0]).max() == best:
+                    unfinished.append(token[a])
             pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-    return materialize(rows.mapInArrow(run, "a long, b long").distinct(), "candidates")
+            none = [None] * len(unfinished)
+            yield pa.record_batch([pa.array([*pairs[:, 0].tolist(), *none], pa.int64()),
+                                   pa.array([*pairs[:, 1].tolist(), *none], pa.int64()),
+                                   pa.array([None] * len(pairs) + unfinished, pa.int64())], ["a", "b", "unfinished"])
+    return materialize(rows.mapInArrow(run, "a long, b long, unfinished long").distinct(), "candidates")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -353,12 +360,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     links = verifier.links(_neighbours(shared, percent))
     parts = components(links)
     # Each set is first linked to those that look nearest, which joins most of a group of near copies;
-    # the last search takes every pair between the components that are left.
+    # the last search takes every pair between the components that are left. Where a search has found all
+    # pairs of a shingle's sets, later ones pass it over.
     for best in (2, 2, None):
-        more = verifier.links(_search(shared, parts, one_point, percent, best))
+        found = _search(shared, parts, one_point, percent, best)
+        more = verifier.links(found.where("unfinished is null").select("a", "b"))
         if more.head(1):
             links = links.unionAll(more)
             parts = components(links)
+        unfinished = found.where("unfinished is not null").select(F.col("unfinished").alias("token"))
+        if not unfinished.head(1):
+            break
+        shared = shared.join(unfinished, "token", "left_semi")
 
     of_set = points.where("size > 0").join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     names = materialize(of_set.groupBy("part").agg(F.min("doc_id").alias("component_id")), "components")
