@@ -383,19 +383,21 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     """The rows of ``docs``, all columns, that name their component: of each group of linked documents
     the one with the smallest id stays. Of rows that repeat id and text one stays; documents without
     words stay."""
-    names = (similar_documents(docs, words, percent).where("doc_id <=> component_id")
-             .select(F.col("doc_id").alias("kept_id")).distinct())
+    judged = (similar_documents(docs, words, percent).groupBy(F.col("doc_id").alias("judged_id"))
+              .agg(F.count("*").alias("n"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")))
+    judged = materialize(judged.where("n > 1 or not stays"), "doubtful-documents")
+
+    def bucket(column):
+        return F.pmod(F.xxhash64(column), F.lit(COUNTERS)).alias("bucket")
+    # At most COUNTERS rows tell most of the documents that stay, so that these are not moved.
+    doubtful = F.broadcast(judged.select(bucket("judged_id")).distinct())
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"),
-                       F.xxhash64("text").alias("text_id"))
-    rows = rows.join(materialize(names, "kept-documents"), F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
-    # Whole rows are moved only where an id and its text repeat.
-    repeated = materialize(rows.groupBy(F.col("id").alias("r_id"), F.col("text_id").alias("r_text")).count()
-                           .where("count > 1").drop("count"), "repeated-rows")
-    is_repeated = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("text_id") == F.col("r_text"))
+                       F.xxhash64("text").alias("text_id"), bucket("doc_id"))
     same = Window.partitionBy("id", "text_id").orderBy("text_id")
-    first = (rows.join(repeated, is_repeated, "left_semi").withColumn("copy", F.row_number().over(same))
-             .where("copy = 1").drop("copy"))
-    return rows.join(repeated, is_repeated, "left_anti").unionAll(first).select("doc.*")
+    first = (rows.join(doubtful, "bucket", "left_semi")
+             .join(judged, F.col("id").eqNullSafe(F.col("judged_id")), "left").where("stays is null or stays")
+             .withColumn("copy", F.row_number().over(same)).where("copy = 1"))
+    return rows.join(doubtful, "bucket", "left_anti").select("doc.*").unionAll(first.select("doc.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,3 +83,14 @@ def test_bound_is_never_below_the_overlap():
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert shingle_join.similar_documents(docs).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(3, text, "a"), (1, text + " more", "b"), (8, "other words here", "c"), (8, "other words here", "d"),
+            (8, text, "e"), (5, None, "f"), (5, None, "g"), (6, "", "h"), (None, "no id", "i"), (9, text.upper(), "j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bucket string")
+    kept = shingle_join.without_near_duplicates(docs.repartition(3))
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, text + " more"), (8, "other words here"), (8, text), (5, None), (6, ""), (None, "no id")], key=str)
