@@ -58,10 +58,14 @@ def drop_leaked_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 @in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text decoded from them."""
+    """Token ids of each document, and the text decoded from them.
+
+    The ids are stored in between: each Python worker holds the vocabulary, and a task that encodes and decodes
+    at once needs two of them.
+    """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
-    return bpe.decode_ids(bpe.encode_texts(docs, definition), definition)
+    return bpe.decode_ids(materialize(bpe.encode_texts(docs, definition), "token-ids"), definition)
 
 
 STAGES = [
