@@ -61,3 +61,13 @@ def test_demand_forecast_beats_repeating_the_last_period(spark, data_dir, folder
     repeated = sum((log(last[r.product_id]) - log(r.actual_units)) ** 2 for r in rows)
     assert all(r.forecast_units >= 0 for r in rows) and error <= 0.85 * repeated
     assert spark.read.parquet(f"{target}/forecast").count() >= len(rows)
+
+
+def test_tasks_of_product_pairs_grow_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(products, "PAIRS_PER_TASK", 10)
+    rows = [(c, p) for c in range(24) for p in range(c % 3, 12, 2)]
+    found = products.products_bought_together(spark.createDataFrame(rows, "customer_id long, product_id long"))
+    shuffles = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    listed = sum(n * (n - 1) // 2 for n in sorted((len(range(c % 3, 12, 2)) for c in range(24)), reverse=True)[4:])
+    assert any(line.rstrip().endswith(f", {1 + listed // 10}") for line in shuffles), shuffles
+    assert found.count() > 0
