@@ -82,3 +82,21 @@ def test_live_product_totals_follow_new_files_after_a_restart(spark, folder, war
         S.run_to_completion(S.start_product_revenue_stream(spark, warehouse))
     assert _rows(warehouse.read_mart(spark, S.LIVE_PRODUCTS), "product_name", "units_sold", "revenue") == [
         ("pen", 1, 15.0), (None, 5, 1.0)]
+
+
+def test_recorded_files_are_read_by_folder(spark, warehouse, folder, monkeypatch):
+    """A list of all recorded files would take a request for each."""
+    from salespark.plans import ingest
+    from salespark.sources import order_csv
+    header = "order_id,customer_id,product_id,quantity,amount,order_date\n"
+    for name, line in (("a.csv", "1,1,1,1,1.00,2024-01-01"), ("b.csv", "2,1,1,1,1.00,2024-01-01")):
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(header + line + "\n")
+    warehouse.append(spark.createDataFrame([("a.csv",)], "file_name string"), "ledger")
+    with open(f"{folder}/c.csv", "w") as file:
+        file.write("made up for the test, a pending file without a header\n")
+    listed, opened = order_csv.order_files, []
+    monkeypatch.setattr(order_csv, "order_files", lambda s, paths, *a: opened.append(paths) or listed(s, paths, *a))
+    monkeypatch.setattr(ingest, "order_files", order_csv.order_files)
+    assert [r.order_id for r in ingest.reload_edited_files(spark, folder, warehouse).collect()] == ["1"]
+    assert opened == [folder]
