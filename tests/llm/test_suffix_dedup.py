@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from salespark.llm import suffix_dedup
+from salespark.session import materialize
 
 
 def brute_force(texts, length):
@@ -64,3 +65,25 @@ def test_one_passage_in_different_texts_is_counted_before_it_moves(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.remove_repeats(docs).count() == 0
+
+
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    plans = []
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+    monkeypatch.setattr(suffix_dedup, "materialize", stored)
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"a {passage} b"), (2, f"c {passage} d")], "doc_id long, text string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        assert {r.text for r in suffix_dedup.without_repeated_passages(docs).collect()} == {"a b", "c d"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    for plan in plans:
+        chained = 0
+        for step in plan.splitlines():
+            chained = 0 if "Exchange" in step or "Union" in step else chained + ("MapInArrow" in step)
+            assert chained < 2, plan
